@@ -1,0 +1,20 @@
+"""Lineage cuts at statistic barriers.
+
+Jobs that join statistics back to their own input several times grow long plans; a reliable
+checkpoint into the cluster's shared checkpoint folder cuts them and survives executor loss.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder when one is configured."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

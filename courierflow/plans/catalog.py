@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import cleaning
+from courierflow.plans import cleaning, features
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,17 @@ JOBS: dict[str, Job] = {
     "constant_impute": cleaning.constant_impute_job,
     "telemetry_impute": cleaning.telemetry_impute_job,
     "clean_deliveries": cleaning.clean_deliveries_job,
+    "convert_timezone": features.convert_timezone_job,
+    "calendar_features": features.calendar_features_job,
+    "cyclical_encoding": features.cyclical_encoding_job,
+    "item_metrics": features.item_metrics_job,
+    "fixed_bins": features.fixed_bins_job,
+    "quantile_bins": features.quantile_bins_job,
+    "load_ratios": features.load_ratios_job,
+    "log_transform": features.log_transform_job,
+    "interaction_features": features.interaction_features_job,
+    "above_group_median": features.above_group_median_job,
+    "store_features": features.store_features_job,
+    "top_bottom_k": features.top_bottom_k_job,
+    "top_category_filter": features.top_category_filter_job,
 }

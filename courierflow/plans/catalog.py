@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import cleaning, features
+from courierflow.plans import cleaning, features, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,4 +38,14 @@ JOBS: dict[str, Job] = {
     "store_features": features.store_features_job,
     "top_bottom_k": features.top_bottom_k_job,
     "top_category_filter": features.top_category_filter_job,
+    "rolling_mean": timeseries.rolling_mean_job,
+    "rolling_std": timeseries.rolling_std_job,
+    "rolling_count": timeseries.rolling_count_job,
+    "smoothed_momentum": timeseries.smoothed_momentum_job,
+    "rolling_volatility": timeseries.rolling_volatility_job,
+    "load_indices": timeseries.load_indices_job,
+    "lagged_telemetry": timeseries.lagged_telemetry_job,
+    "burst_features": timeseries.burst_features_job,
+    "velocity_features": timeseries.velocity_features_job,
+    "snapshot_asof_enrichment": timeseries.snapshot_asof_enrichment_job,
 }

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import cleaning, features, timeseries
+from courierflow.plans import cleaning, features, profiling, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,4 +48,17 @@ JOBS: dict[str, Job] = {
     "burst_features": timeseries.burst_features_job,
     "velocity_features": timeseries.velocity_features_job,
     "snapshot_asof_enrichment": timeseries.snapshot_asof_enrichment_job,
+    "missing_counts": profiling.missing_counts_job,
+    "column_profile": profiling.column_profile_job,
+    "describe_numeric": profiling.describe_numeric_job,
+    "histogram": profiling.histogram_job,
+    "kernel_density": profiling.kernel_density_job,
+    "box_stats": profiling.box_stats_job,
+    "value_counts": profiling.value_counts_job,
+    "distinct_rows": profiling.distinct_rows_job,
+    "entity_volume_summary": profiling.entity_volume_summary_job,
+    "correlation_matrix": profiling.correlation_matrix_job,
+    "approx_duration_quantiles": profiling.approx_duration_quantiles_job,
+    "approx_distinct_stores": profiling.approx_distinct_stores_job,
+    "snapshot_freshness_by_market": profiling.snapshot_freshness_by_market_job,
 }

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import cleaning, features, profiling, timeseries
+from courierflow.plans import blending, cleaning, encoding, features, profiling, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +61,24 @@ JOBS: dict[str, Job] = {
     "approx_duration_quantiles": profiling.approx_duration_quantiles_job,
     "approx_distinct_stores": profiling.approx_distinct_stores_job,
     "snapshot_freshness_by_market": profiling.snapshot_freshness_by_market_job,
+    "align_predictions": blending.align_predictions_job,
+    "ridge_cv_stack": blending.ridge_cv_stack_job,
+    "stack_predict": blending.stack_predict_job,
+    "ols_stack": blending.ols_stack_job,
+    "positive_lasso_stack": blending.positive_lasso_stack_job,
+    "nnls_stack": blending.nnls_stack_job,
+    "ridge_alpha_sweep": blending.ridge_alpha_sweep_job,
+    "meta_learner_comparison": blending.meta_learner_comparison_job,
+    "regression_metrics": blending.regression_metrics_job,
+    "model_leaderboard": blending.model_leaderboard_job,
+    "residual_frame": blending.residual_frame_job,
+    "mae_by_decile": blending.mae_by_decile_job,
+    "mae_by_hour": blending.mae_by_hour_job,
+    "lateness_by_decile": blending.lateness_by_decile_job,
+    "error_analysis_report": blending.error_analysis_report_job,
+    "cumulative_error_gap": blending.cumulative_error_gap_job,
+    "weights_table_sink": blending.weights_table_sink_job,
+    "target_encode_fit": encoding.target_encode_fit_job,
+    "target_encode_apply": encoding.target_encode_apply_job,
+    "target_encode_oof": encoding.target_encode_oof_job,
 }

@@ -24,7 +24,7 @@ from courierflow.operators.impute import (
     telemetry_impute,
 )
 from courierflow.plans.common import deliveries
-from courierflow.plans.lineage import cut_lineage
+from courierflow.operators.lineage import cut_lineage
 from courierflow.session import new_run_dir
 from courierflow.sources.sinks import write_parquet
 from courierflow.sources.tables import COUNTERS, DELIVERY_COLUMNS, ESTIMATES

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import blending, cleaning, encoding, features, profiling, timeseries
+from courierflow.plans import blending, cleaning, encoding, features, io_jobs, profiling, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,4 +81,8 @@ JOBS: dict[str, Job] = {
     "target_encode_fit": encoding.target_encode_fit_job,
     "target_encode_apply": encoding.target_encode_apply_job,
     "target_encode_oof": encoding.target_encode_oof_job,
+    "parse_timestamps": io_jobs.parse_timestamps_job,
+    "ingest_delivery_export": io_jobs.ingest_delivery_export_job,
+    "evaluation_dataset_sink": io_jobs.evaluation_dataset_sink_job,
+    "upsert_delivery_updates": io_jobs.upsert_delivery_updates_job,
 }

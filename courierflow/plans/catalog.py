@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import blending, cleaning, encoding, features, io_jobs, profiling, timeseries
+from courierflow.plans import blending, cleaning, encoding, features, io_jobs, modeling, profiling, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,4 +85,14 @@ JOBS: dict[str, Job] = {
     "ingest_delivery_export": io_jobs.ingest_delivery_export_job,
     "evaluation_dataset_sink": io_jobs.evaluation_dataset_sink_job,
     "upsert_delivery_updates": io_jobs.upsert_delivery_updates_job,
+    "preprocess_deliveries": modeling.preprocess_deliveries_job,
+    "build_feature_matrices": modeling.build_feature_matrices_job,
+    "gbt_holdout": modeling.gbt_holdout_job,
+    "gbt_oof": modeling.gbt_oof_job,
+    "horizon_models": modeling.horizon_models_job,
+    "feature_importance": modeling.feature_importance_job,
+    "fold_feature_importance": modeling.fold_feature_importance_job,
+    "model_persistence": modeling.model_persistence_job,
+    "train_stacked_model": modeling.train_stacked_model_job,
+    "score_new_deliveries": modeling.score_new_deliveries_job,
 }

@@ -8,6 +8,7 @@ interaction columns. Lineage is cut at the statistic barriers so plans stay smal
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -111,7 +112,7 @@ def model_inputs(df: DataFrame) -> list[str]:
 
 def cached_features(spark: SparkSession, tables_dir: str, name: str = "feature_matrices") -> DataFrame:
     """Feature matrices for a tables folder, built once per work folder and read back afterwards."""
-    key = abs(hash(os.path.abspath(tables_dir))) % (10 ** 12)
+    key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     path = f"{work_dir(spark).rstrip('/')}/cache/{name}-{key}"
     marker = path + "/_SUCCESS"
     if not os.path.exists(marker.replace("file:", "")):

@@ -80,15 +80,22 @@ def constant_impute(df: DataFrame, column: str, value: str = "unknown") -> DataF
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
 
 
+def flag_and_clip_telemetry(df: DataFrame, counters: list[str] | None = None,
+                            flag: str = "load_telemetry_missing") -> DataFrame:
+    """Set ``flag`` where every counter is NULL, then raise negative counters to 0 (NULL kept)."""
+    counters = counters or COUNTERS
+    require_columns(df, counters)
+    all_null = F.lit(True)
+    for c in counters:
+        all_null = all_null & F.col(c).isNull()
+    flagged = df.withColumn(flag, F.when(all_null, 1).otherwise(0).cast("int"))
+    return flagged.withColumns({c: clip_lower(c).cast("double") for c in counters})
+
+
 def telemetry_impute(df: DataFrame, levels: list[str] | None = None, counters: list[str] | None = None,
                      flag: str = "load_telemetry_missing") -> DataFrame:
     """Flag rows missing all counters, clip counters at 0, then median-fill them by level."""
     counters = counters or COUNTERS
     levels = levels or ["store_id", "market_id"]
     require_columns(df, counters + levels)
-    all_null = F.lit(True)
-    for c in counters:
-        all_null = all_null & F.col(c).isNull()
-    flagged = df.withColumn(flag, F.when(all_null, 1).otherwise(0).cast("int"))
-    clipped = flagged.withColumns({c: clip_lower(c).cast("double") for c in counters})
-    return hierarchical_median_impute(clipped, counters, levels)
+    return hierarchical_median_impute(flag_and_clip_telemetry(df, counters, flag), counters, levels)

@@ -1,20 +1,28 @@
 """Lineage cuts at statistic barriers.
 
-Jobs that join statistics back to their own input several times grow long plans; a reliable
-checkpoint into the cluster's shared checkpoint folder cuts them and survives executor loss.
+Jobs that join statistics back to their own input several times grow long plans. A cut writes
+the frame as a Parquet table into the cluster's shared checkpoint folder and reads it back:
+one pass to write (a reliable RDD checkpoint of an uncached plan computes it twice), it
+survives executor loss, and later passes over it get column pruning and filter pushdown.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
+def checkpoint_root(df: DataFrame) -> str | None:
+    spark = df.sparkSession
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder when one is configured."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table under the checkpoint folder; unchanged when none is configured."""
+    root = checkpoint_root(df)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/courierflow-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -127,18 +127,24 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson r for every ordered pair; NULL below two pairs or for a constant side."""
+    """Pairwise-complete Pearson r for every ordered pair; NULL below two pairs or for a constant side.
+
+    Each row is expanded into one ``(pair, a, b)`` record per unordered pair and aggregated by
+    pair; the partial aggregate leaves one row per pair per task before the shuffle.
+    """
     spark = df.sparkSession
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        aggs += [F.regr_sxy(b, a).alias(f"xy{i}_{j}"), F.regr_sxx(b, a).alias(f"xx{i}_{j}"),
-                 F.regr_syy(b, a).alias(f"yy{i}_{j}")]
-    row = df.agg(*aggs).collect()[0]
+    cells = F.array(*[F.struct(F.lit(k).alias("p"), F.col(columns[i]).cast("double").alias("a"),
+                               F.col(columns[j]).cast("double").alias("b")) for k, (i, j) in enumerate(pairs)])
+    sums = (df.select(F.explode(cells).alias("c"))
+            .groupBy("c.p")
+            .agg(F.regr_sxy("c.b", "c.a").alias("sxy"), F.regr_sxx("c.b", "c.a").alias("sxx"),
+                 F.regr_syy("c.b", "c.a").alias("syy")))
+    stats = {r["p"]: r for r in sums.collect()}
     data = []
-    for i, j in pairs:
-        sxy, sxx, syy = row[f"xy{i}_{j}"], row[f"xx{i}_{j}"], row[f"yy{i}_{j}"]
+    for k, (i, j) in enumerate(pairs):
+        row = stats.get(k)
+        sxy, sxx, syy = (row["sxy"], row["sxx"], row["syy"]) if row else (None, None, None)
         if sxy is None or not sxx or not syy:
             r = None
         elif i == j:

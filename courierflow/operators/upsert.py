@@ -28,7 +28,8 @@ def stage_table(deliveries: DataFrame, path: str) -> None:
     for f in FIELDS:
         out = out.withColumn(f"{f}_version", F.lit(None).cast("struct<updated_at:timestamp_ntz,update_id:bigint>"))
     out = out.withColumn("n_updates", F.lit(0).cast("long"))
-    out.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    # One shuffle by date so each date partition is written by one task, not one file per input task.
+    out.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def merge_updates(spark: SparkSession, table_path: str, log_path: str, orphan_path: str, updates: DataFrame) -> dict:
@@ -77,7 +78,7 @@ def merge_updates(spark: SparkSession, table_path: str, log_path: str, orphan_pa
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rewrite.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+        rewrite.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     result["deliveries_rewritten"] = merged.count()

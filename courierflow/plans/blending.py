@@ -45,7 +45,7 @@ def all_present(cols: list[str]):
 
 def meta_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries with a non-negative duration ``y`` and all four current predictions."""
-    y = durations(spark, tables_dir, out="y").select("delivery_id", "created_at", "y")
+    y = durations(spark, tables_dir, out="y", columns=[]).select("delivery_id", "created_at", "y")
     scores = current_scores(table(spark, tables_dir, "model_scores")).where(all_present(PRED_COLS))
     return y.join(scores.select("delivery_id", "split", *PRED_COLS), on="delivery_id")
 

@@ -19,6 +19,7 @@ from courierflow.operators.clean import (
 )
 from courierflow.operators.impute import (
     constant_impute,
+    flag_and_clip_telemetry,
     group_modes_impute,
     hierarchical_median_impute,
     telemetry_impute,
@@ -62,9 +63,10 @@ def clean_frame(raw: DataFrame, multiplier: float = 3.0, report: CleanReport | N
     """
     base = raw.dropDuplicates(["delivery_id"])
     timed = drop_missing(base)
-    cats = fill_categories(timed)
-    est = hierarchical_median_impute(cats, ESTIMATES, ["store_id", "market_id"])
-    tele = cut_lineage(telemetry_impute(est, ["store_id", "market_id"], COUNTERS, flag=flag))
+    cats = cut_lineage(fill_categories(timed))
+    # Estimates and clipped counters share the store -> market -> global fallback, so one pass fills all five.
+    flagged = flag_and_clip_telemetry(cats, COUNTERS, flag)
+    tele = cut_lineage(hierarchical_median_impute(flagged, ESTIMATES + COUNTERS, ["store_id", "market_id"]))
     with_target = duration_target(tele, out=target)
     kept, bounds = iqr_filter(with_target, target, multiplier)
     kept = cut_lineage(kept)
@@ -86,30 +88,30 @@ def clean_frame(raw: DataFrame, multiplier: float = 3.0, report: CleanReport | N
 
 def dedupe_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per delivery_id, every column unchanged."""
-    return deliveries(spark, tables_dir).select(*DELIVERY_COLUMNS)
+    return deliveries(spark, tables_dir, DELIVERY_COLUMNS).select(*DELIVERY_COLUMNS)
 
 
 def drop_missing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries that have both an order time and a delivery time."""
-    return drop_missing(deliveries(spark, tables_dir)).select("delivery_id", "created_at", "actual_delivery_time")
+    return drop_missing(deliveries(spark, tables_dir, ["created_at", "actual_delivery_time"]))
 
 
 def clip_lower_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative prices and telemetry counts raised to zero, NULLs kept."""
     cols = ["min_item_price", "max_item_price", "subtotal"] + COUNTERS
-    df = deliveries(spark, tables_dir)
+    df = deliveries(spark, tables_dir, cols)
     types = dict(df.dtypes)
     return df.select("delivery_id", *[clip_lower(c).cast(types[c]).alias(c) for c in cols])
 
 
 def duration_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery duration in seconds, rows with a missing or negative duration dropped."""
-    return duration_target(deliveries(spark, tables_dir), out="target_seconds").select("delivery_id", "target_seconds")
+    return duration_target(deliveries(spark, tables_dir, ["created_at", "actual_delivery_time"]), out="target_seconds").select("delivery_id", "target_seconds")
 
 
 def iqr_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose item count lies within the wide (m = 15) interquartile bounds, with the bounds."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "total_items")
+    df = deliveries(spark, tables_dir, ["total_items"])
     kept, b = iqr_filter(df, "total_items", 15.0, report=True)
     return kept.select("delivery_id", "total_items",
                        F.lit(b.lower).cast("double").alias("lower_bound"),
@@ -118,43 +120,43 @@ def iqr_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chronological_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train / valid / test by the 70% and 85% quantiles of the order time."""
-    df = deliveries(spark, tables_dir).where(F.col("created_at").isNotNull()).select("delivery_id", "created_at")
+    df = deliveries(spark, tables_dir, ["created_at"], F.col("created_at").isNotNull())
     return chronological_split(df).select("delivery_id", "split")
 
 
 def sample_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible 5,000-delivery sample without replacement."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "created_at", "actual_delivery_time", "market_id", "store_id")
+    df = deliveries(spark, tables_dir, ["created_at", "actual_delivery_time", "market_id", "store_id"])
     return sample_rows(df, 5000, seed=42)
 
 
 def kfold_assign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five reproducible shuffled folds by a hash of the delivery id."""
-    return kfold_assign(deliveries(spark, tables_dir).select("delivery_id"))
+    return kfold_assign(deliveries(spark, tables_dir, []))
 
 
 def hierarchical_median_impute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration estimates filled from store, then market, then global medians."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "store_id", "market_id", *ESTIMATES)
+    df = deliveries(spark, tables_dir, ["store_id", "market_id", *ESTIMATES])
     return hierarchical_median_impute(df, ESTIMATES, ["store_id", "market_id"]).select("delivery_id", *ESTIMATES)
 
 
 def group_mode_impute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market and cuisine filled from the store's commonest value, else 'unknown'."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "store_id", "market_id", "store_primary_category")
+    df = deliveries(spark, tables_dir, ["store_id", "market_id", "store_primary_category"])
     out = group_modes_impute(df, ["market_id", "store_primary_category"], "store_id", "unknown")
     return out.select("delivery_id", "market_id", "store_primary_category")
 
 
 def constant_impute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order protocol with NULL replaced by 'unknown'."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "order_protocol")
+    df = deliveries(spark, tables_dir, ["order_protocol"])
     return constant_impute(df, "order_protocol", "unknown")
 
 
 def telemetry_impute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-missing telemetry flag, counters clipped and filled by store, market and global medians."""
-    df = deliveries(spark, tables_dir).select("delivery_id", "store_id", "market_id", *COUNTERS)
+    df = deliveries(spark, tables_dir, ["store_id", "market_id", *COUNTERS])
     df = group_modes_impute(df, ["market_id"], "store_id", "unknown")
     out = telemetry_impute(df, ["store_id", "market_id"], COUNTERS, flag="telemetry_missing")
     return out.select("delivery_id", "telemetry_missing", *COUNTERS)
@@ -173,8 +175,8 @@ def clean_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duration_by_market_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and median duration per market and local hour once cleaned."""
     from courierflow.operators.impute import group_mode_impute
-    df = drop_missing(deliveries(spark, tables_dir)).select(
-        "delivery_id", "market_id", "store_id", "created_at", "actual_delivery_time")
+    both = F.col("created_at").isNotNull() & F.col("actual_delivery_time").isNotNull()
+    df = deliveries(spark, tables_dir, ["market_id", "store_id", "created_at", "actual_delivery_time"], both)
     df = group_mode_impute(df, "market_id", "store_id", "unknown")
     df = duration_target(df, out="d")
     kept, _ = iqr_filter(df, "d", 3.0)

@@ -15,7 +15,7 @@ SMOOTHING = 10.0
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries with a non-negative duration ``y``, labelled ``train`` before the 0.70 time quantile."""
-    df = durations(spark, tables_dir, out="y").select("delivery_id", "created_at", "y", *ENCODED_FEATURES)
+    df = durations(spark, tables_dir, out="y", columns=ENCODED_FEATURES).select("delivery_id", "created_at", "y", *ENCODED_FEATURES)
     df = df.persist()
     cuts = time_cuts(df, "created_at", (0.70,))
     return df.withColumn("period", split_by_cuts("created_at", cuts, ("train", "later")))

@@ -29,7 +29,12 @@ from courierflow.operators.features import (
     load_ratios,
     store_features,
 )
-from courierflow.operators.impute import group_modes_impute, constant_impute, hierarchical_median_impute, telemetry_impute
+from courierflow.operators.impute import (
+    constant_impute,
+    flag_and_clip_telemetry,
+    group_modes_impute,
+    hierarchical_median_impute,
+)
 from courierflow.operators.lineage import cut_lineage
 from courierflow.operators.temporal import calendar_features, cyclical_encoding
 from courierflow.operators.windows import rolling_load_features
@@ -57,10 +62,10 @@ def preprocess(raw: DataFrame, shift_lags: bool = False) -> DataFrame:
     df = df.withColumnsRenamed(ESTIMATE_RENAMES)
     df = drop_missing(df)
     df = group_modes_impute(df, ["market_id", "store_primary_category"], "store_id", "unknown")
-    df = constant_impute(df, "order_protocol", "unknown")
-    df = hierarchical_median_impute(df, list(ESTIMATE_RENAMES.values()), ["store_id", "market_id"])
-    df = telemetry_impute(df, ["store_id", "market_id"], COUNTERS, flag="load_telemetry_missing")
-    df = cut_lineage(df)
+    df = cut_lineage(constant_impute(df, "order_protocol", "unknown"))
+    # Estimates and clipped counters share the store -> market -> global fallback: one pass fills all five.
+    df = flag_and_clip_telemetry(df, COUNTERS, "load_telemetry_missing")
+    df = cut_lineage(hierarchical_median_impute(df, list(ESTIMATE_RENAMES.values()) + COUNTERS, ["store_id", "market_id"]))
     df = duration_target(df, out=TARGET)
     df, _ = iqr_filter(df, TARGET, 3.0)
     df = cut_lineage(df)

@@ -25,28 +25,28 @@ def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, minimum, quartiles and maximum of each numeric delivery column."""
-    return profile.describe_numeric(deliveries(spark, tables_dir).select(*NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+    return profile.describe_numeric(deliveries(spark, tables_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fifty equal-width bins of delivery duration, empty bins included."""
-    return profile.histogram(durations(spark, tables_dir).select("d"), "d", 50)
+    return profile.histogram(durations(spark, tables_dir, columns=[]).select("d"), "d", 50)
 
 
 def kernel_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian density of ln(1 + duration) on a 200-point grid."""
-    return profile.kernel_density(durations(spark, tables_dir).select("d"), F.log1p("d"), 200)
+    return profile.kernel_density(durations(spark, tables_dir, columns=[]).select("d"), F.log1p("d"), 200)
 
 
 def box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot statistics of duration per market."""
-    df = durations(spark, tables_dir).where(F.col("market_id").isNotNull()).select("market_id", "d")
+    df = durations(spark, tables_dir, columns=["market_id"]).where(F.col("market_id").isNotNull()).select("market_id", "d")
     return profile.box_stats(df, "market_id", "d")
 
 
 def value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries per order protocol, NULL counted as a value."""
-    return profile.value_counts(deliveries(spark, tables_dir).select("order_protocol"), "order_protocol")
+    return profile.value_counts(deliveries(spark, tables_dir, ["order_protocol"]), "order_protocol")
 
 
 def distinct_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,19 +65,19 @@ def distinct_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_volume_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of stores and the distribution of their order counts."""
-    return profile.entity_volume_summary(deliveries(spark, tables_dir).select("store_id", "delivery_id"), "store_id")
+    return profile.entity_volume_summary(deliveries(spark, tables_dir, ["store_id"]), "store_id")
 
 
 def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of the numeric columns and the duration."""
-    df = deliveries(spark, tables_dir).select(
+    df = deliveries(spark, tables_dir, [*NUMERIC_COLUMNS, "created_at", "actual_delivery_time"]).select(
         *NUMERIC_COLUMNS, seconds_between("created_at", "actual_delivery_time").alias("duration_seconds"))
     return profile.correlation_matrix(df, NUMERIC_COLUMNS + ["duration_seconds"])
 
 
 def approx_duration_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th duration percentiles per market, with exact counts."""
-    df = durations(spark, tables_dir).where(F.col("market_id").isNotNull()).select("market_id", "d")
+    df = durations(spark, tables_dir, columns=["market_id"]).where(F.col("market_id").isNotNull()).select("market_id", "d")
     return profile.grouped_approx_quantiles(df, ["market_id"], "d", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
 
 

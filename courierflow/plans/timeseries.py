@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courierflow.functions.columns import seconds_between
 from courierflow.operators.asof import asof_join, same_time_last, time_lags
 from courierflow.operators.features import clipped_load_ratios
+from courierflow.operators.lineage import cut_lineage
 from courierflow.operators.windows import rolling_load_features
 from courierflow.plans.common import deliveries, table
 from courierflow.sources.tables import COUNTERS
@@ -18,8 +19,10 @@ LAG_MINUTES = [5, 15, 30]
 
 def market_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct deliveries with a market and an order time, counters clipped, load ratios added."""
-    df = deliveries(spark, tables_dir).where(F.col("market_id").isNotNull() & F.col("created_at").isNotNull())
-    return clipped_load_ratios(df.select("delivery_id", "market_id", "created_at", *COUNTERS))
+    keep = F.col("market_id").isNotNull() & F.col("created_at").isNotNull()
+    df = deliveries(spark, tables_dir, ["market_id", "created_at", *COUNTERS], keep)
+    # Materialised once: the window jobs read these rows in several branches (rows, tails, counts).
+    return cut_lineage(clipped_load_ratios(df))
 
 
 def rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def velocity_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_asof_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery with its market's latest telemetry snapshot taken within the 15 minutes before the order."""
-    left = deliveries(spark, tables_dir).select("delivery_id", "market_id", "created_at")
+    left = deliveries(spark, tables_dir, ["market_id", "created_at"])
     snaps = (table(spark, tables_dir, "market_snapshots").dropDuplicates(["snapshot_id"])
              .where(F.col("market_id").isNotNull())
              .select("snapshot_id", "market_id", "observed_at",

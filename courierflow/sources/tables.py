@@ -108,11 +108,13 @@ def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_deliveries(df: DataFrame) -> DataFrame:
-    """One row per delivery_id. Rows sharing an id are exact copies, so any copy will do.
+    """One row per delivery_id. Rows sharing an id are exact copies, so removing repeated rows does it.
 
-    One shuffle on the id; the id is unique apart from copies, so no key is hot.
+    ``distinct`` runs as a hash aggregate keyed on the row (no sort, partial de-duplication in
+    each task before the shuffle), and filters or column selections applied before it keep the
+    result one row per id while reaching the Parquet scan.
     """
-    return df.dropDuplicates(["delivery_id"])
+    return df.distinct()
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:

@@ -118,3 +118,15 @@ def store_features(df: DataFrame, store: str = "store_id",
         F.count_distinct(id_col).alias("store_order_volume"),
     ))
     return df.join(stats, on=store, how="left")
+
+
+def downcast_columns(df: DataFrame, int_columns: list[str] | None = None,
+                     float_columns: list[str] | None = None) -> DataFrame:
+    """Cast listed columns to 32-bit int and 32-bit float to halve their size in caches and files.
+
+    Use only for storage or model input; statistics are computed in double before this step.
+    """
+    int_columns, float_columns = int_columns or [], float_columns or []
+    require_columns(df, int_columns + float_columns)
+    return df.withColumns({**{c: F.col(c).cast("int") for c in int_columns},
+                           **{c: F.col(c).cast("float") for c in float_columns}})

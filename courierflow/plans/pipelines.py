@@ -41,7 +41,7 @@ from courierflow.operators.windows import rolling_load_features
 from courierflow.plans.timeseries import burst_columns, lag_columns, velocity_columns
 from courierflow.session import work_dir
 from courierflow.sources.sinks import write_parquet
-from courierflow.sources.tables import COUNTERS, distinct_deliveries, read_deliveries
+from courierflow.sources.tables import COUNTERS, distinct_deliveries, path_exists, read_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -117,10 +117,10 @@ def model_inputs(df: DataFrame) -> list[str]:
 
 def cached_features(spark: SparkSession, tables_dir: str, name: str = "feature_matrices") -> DataFrame:
     """Feature matrices for a tables folder, built once per work folder and read back afterwards."""
-    key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    where = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.md5(where.encode()).hexdigest()[:12]
     path = f"{work_dir(spark).rstrip('/')}/cache/{name}-{key}"
-    marker = path + "/_SUCCESS"
-    if not os.path.exists(marker.replace("file:", "")):
+    if not path_exists(spark, path + "/_SUCCESS"):
         feats = feature_matrices(preprocess(read_deliveries(spark, tables_dir)))
         write_parquet(feats, path, partition_by=["split"])
     return spark.read.parquet(path)

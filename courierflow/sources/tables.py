@@ -119,3 +119,22 @@ def distinct_deliveries(df: DataFrame) -> DataFrame:
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV read with a declared schema: no inference pass, columns typed as declared.
+
+    Fields that do not fit their declared type become NULL (PERMISSIVE mode); pass the export's
+    all-text schema and ``sources.ingest.parse_export`` to validate and quarantine instead.
+    """
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("multiLine", True).option("enforceSchema", False).csv(path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Spark's own file system access (works for any scheme)."""
+    try:
+        spark.read.format("text").load(path).limit(0).collect()
+        return True
+    except Exception:  # missing path or unreadable folder
+        return False

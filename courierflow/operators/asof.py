@@ -18,11 +18,16 @@ US = 1_000_000
 
 
 def same_time_last(df: DataFrame, market: str, ts: str, id_col: str, columns: list[str], suffix: str = "_same_ts") -> DataFrame:
-    """Values of the row with the same market and time and the largest id (possibly the row itself)."""
-    w = Window.partitionBy(market, ts)
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(id_col)).over(w)
-    out = df.withColumn("_pick", picked)
-    return out.withColumns({f"{c}{suffix}": F.col(f"_pick.{c}") for c in columns}).drop("_pick")
+    """Values of the row with the same market and time and the largest id (possibly the row itself).
+
+    An aggregate per (market, time) with ``max_by`` is combined in each task before the shuffle,
+    and its join back is one AQE can split, so a crowded instant never lands in a single task.
+    """
+    picked = (df.where(F.col(market).isNotNull() & F.col(ts).isNotNull())
+              .groupBy(market, ts)
+              .agg(F.max_by(F.struct(*[F.col(c).alias(f"{c}{suffix}") for c in columns]), F.col(id_col)).alias("_pick")))
+    picked = picked.select(market, ts, *[F.col(f"_pick.{c}{suffix}") for c in columns])
+    return df.join(picked, on=[market, ts], how="left")
 
 
 def time_lags(df: DataFrame, market: str, ts: str, id_col: str, columns: list[str], lags_minutes: list[int],

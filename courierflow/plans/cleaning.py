@@ -27,6 +27,7 @@ from courierflow.operators.impute import (
 from courierflow.plans.common import deliveries
 from courierflow.operators.lineage import cut_lineage
 from courierflow.session import new_run_dir
+from courierflow.sources.reports import write_report
 from courierflow.sources.sinks import write_parquet
 from courierflow.sources.tables import COUNTERS, DELIVERY_COLUMNS, ESTIMATES
 
@@ -112,7 +113,10 @@ def duration_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iqr_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose item count lies within the wide (m = 15) interquartile bounds, with the bounds."""
     df = deliveries(spark, tables_dir, ["total_items"])
-    kept, b = iqr_filter(df, "total_items", 15.0, report=True)
+    kept, b = iqr_filter(df, "total_items", 15.0)
+    kept = cut_lineage(kept)
+    write_report(spark, "iqr_filter", {"column": "total_items", "multiplier": 15.0, "lower": b.lower, "upper": b.upper,
+                                       "p25": b.p25, "p75": b.p75, "rows_before": df.count(), "rows_after": kept.count()})
     return kept.select("delivery_id", "total_items",
                        F.lit(b.lower).cast("double").alias("lower_bound"),
                        F.lit(b.upper).cast("double").alias("upper_bound"))
@@ -167,6 +171,7 @@ def clean_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from courierflow.sources.tables import read_deliveries
     report = CleanReport()
     cleaned = clean_frame(read_deliveries(spark, tables_dir), report=report)
+    write_report(spark, "clean_deliveries", {k: v for k, v in vars(report).items() if k != "extra"})
     path = new_run_dir(spark, "clean_deliveries")
     write_parquet(cleaned, path)
     return spark.read.parquet(path)

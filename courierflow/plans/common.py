@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.functions.columns import local_time
-from courierflow.operators.clean import drop_missing, duration_target
+from courierflow.operators.clean import duration_target
 from courierflow.sources.tables import distinct_deliveries, read_deliveries, read_table
 
 

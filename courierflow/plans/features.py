@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courierflow.functions.columns import clip_lower, local_time, seconds_between
 from courierflow.operators.binning import quantile_bins

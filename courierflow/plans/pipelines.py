@@ -9,7 +9,6 @@ interaction columns. Lineage is cut at the statistic barriers so plans stay smal
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +42,6 @@ from courierflow.session import work_dir
 from courierflow.sources.sinks import write_parquet
 from courierflow.sources.tables import COUNTERS, distinct_deliveries, path_exists, read_deliveries
 
-log = logging.getLogger(__name__)
-
 TARGET = "target_delivery_seconds"
 IDENTIFIERS = ["market_id", "store_id", "store_primary_category", "order_protocol"]
 TIMESTAMPS = ["created_at", "actual_delivery_time"]

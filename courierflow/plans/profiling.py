@@ -84,7 +84,9 @@ def approx_duration_quantiles_job(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, and approximate distinct stores and cuisines, per market and UTC week."""
     df = read_deliveries(spark, tables_dir).where(F.col("market_id").isNotNull() & F.col("created_at").isNotNull())
-    df = df.withColumn("week_start", F.date_trunc("week", F.col("created_at")).cast("timestamp_ntz"))
+    day = F.to_date("created_at")
+    # Monday 00:00 of the week, by date arithmetic on the zone-less value (no session time zone involved)
+    df = df.withColumn("week_start", F.date_sub(day, F.weekday(day)).cast("timestamp_ntz"))
     return df.groupBy("market_id", "week_start").agg(
         F.count_distinct("delivery_id").alias("n_orders"),
         profile.approx_distinct("store_id").alias("approx_stores"),

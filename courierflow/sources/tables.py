@@ -94,8 +94,23 @@ def require_columns(df: DataFrame, columns: list[str], what: str = "input") -> N
         raise ValueError(f"{what} lacks required columns: {missing}")
 
 
+UTC_NAMES = {"UTC", "ETC/UTC", "GMT", "ETC/GMT", "Z", "+00:00", "UTC+00:00", "ZULU"}
+
+
+def require_utc_session(spark: SparkSession) -> None:
+    """Raise unless the session time zone is UTC.
+
+    The tables hold zone-less UTC wall-clock times; Spark converts them through the session zone
+    when taking differences, so any other zone would shift durations across daylight-saving changes.
+    """
+    tz = (spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC").upper()
+    if tz not in UTC_NAMES:
+        raise ValueError(f"set spark.sql.session.timeZone to UTC (it is {tz}); the tables hold UTC wall-clock times")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; column pruning and filters reach the scan."""
+    require_utc_session(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

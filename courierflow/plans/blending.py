@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.operators import stacking
+from courierflow.operators.lineage import cut_lineage
 from courierflow.operators.evaluate import residual_frame, running_sums, slice_errors
 from courierflow.plans.common import durations, local_hour, table
 from courierflow.session import new_run_dir
@@ -58,7 +59,7 @@ class StackFit:
 
 
 def fit_ridge_stack(spark: SparkSession, tables_dir: str) -> StackFit:
-    meta = meta_rows(spark, tables_dir).persist()
+    meta = cut_lineage(meta_rows(spark, tables_dir))
     blend, loo = stacking.ridge_cv(meta.where(F.col("split") == "valid"), PRED_COLS, "y", RIDGE_ALPHAS, BASE_MODELS)
     return StackFit(blend, loo, meta)
 
@@ -86,7 +87,6 @@ def ridge_cv_stack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     test_mae, test_rmse = _metrics(fit.meta.where(F.col("split") == "test"), pred)
     rows = [("alpha", fit.blend.alpha), *_weight_terms(fit.blend), ("fit_mae", fit_mae), ("fit_rmse", fit_rmse),
             ("test_mae", test_mae), ("test_rmse", test_rmse)]
-    fit.meta.unpersist()
     return _terms(spark, rows)
 
 
@@ -99,11 +99,10 @@ def stack_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, fitter, intercept: bool = True) -> DataFrame:
-    meta = meta_rows(spark, tables_dir).persist()
+    meta = cut_lineage(meta_rows(spark, tables_dir))
     m = stacking.moments(meta.where(F.col("split") == "valid"), PRED_COLS, "y")
     blend = fitter(m)
     test_mae, test_rmse = _metrics(meta.where(F.col("split") == "test"), blend.predict(PRED_COLS))
-    meta.unpersist()
     return _terms(spark, _weight_terms(blend, intercept) + [("test_mae", test_mae), ("test_rmse", test_rmse)])
 
 
@@ -124,13 +123,12 @@ def nnls_stack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ridge_alpha_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge blends at eight fixed penalties: intercept, weights and test RMSE of each."""
-    meta = meta_rows(spark, tables_dir).persist()
+    meta = cut_lineage(meta_rows(spark, tables_dir))
     m = stacking.moments(meta.where(F.col("split") == "valid"), PRED_COLS, "y")
     fits = [stacking.ridge(m, a, BASE_MODELS) for a in SWEEP_ALPHAS]
     test = meta.where(F.col("split") == "test")
     row = test.agg(*[F.sqrt(F.avg(F.pow(F.col("y") - b.predict(PRED_COLS), 2))).alias(f"r{i}")
                      for i, b in enumerate(fits)]).collect()[0]
-    meta.unpersist()
     data = [(a, float(b.intercept), *[float(w) for w in b.weights], row[f"r{i}"])
             for i, (a, b) in enumerate(zip(SWEEP_ALPHAS, fits))]
     return spark.createDataFrame(data, "alpha double, intercept double, w_baseline double, w_short double, "
@@ -139,7 +137,7 @@ def ridge_alpha_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meta_learner_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares, ridge (alpha 50), non-negative lasso and NNLS on shared moments, judged on test."""
-    meta = meta_rows(spark, tables_dir).persist()
+    meta = cut_lineage(meta_rows(spark, tables_dir))
     m = stacking.moments(meta.where(F.col("split") == "valid"), PRED_COLS, "y")
     fits = {"ols": stacking.ols(m, BASE_MODELS), "ridge": stacking.ridge(m, 50.0, BASE_MODELS),
             "positive_lasso": stacking.positive_lasso(m, 0.1, BASE_MODELS), "nnls": stacking.nnls(m, BASE_MODELS)}
@@ -149,7 +147,6 @@ def meta_learner_comparison_job(spark: SparkSession, tables_dir: str) -> DataFra
         e = F.col("y") - b.predict(PRED_COLS)
         aggs += [F.sqrt(F.avg(e * e)).alias(f"rmse_{name}"), F.avg(F.abs(e)).alias(f"mae_{name}")]
     row = test.agg(*aggs).collect()[0]
-    meta.unpersist()
     data = [(name, row[f"rmse_{name}"], row[f"mae_{name}"], float(b.intercept), *[float(w) for w in b.weights])
             for name, b in fits.items()]
     return spark.createDataFrame(data, "learner string, test_rmse double, test_mae double, intercept double, "
@@ -249,7 +246,6 @@ def weights_table_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     got = {r["model"]: r["weight"] for r in back.collect()}
     if got != dict(rows):
         raise RuntimeError(f"weights read back differ: {got} != {dict(rows)}")
-    fit.meta.unpersist()
     return back
 
 
@@ -258,7 +254,7 @@ def align_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fails when the valid and test splits do not carry the same set of model columns.
     """
-    cur = current_scores(table(spark, tables_dir, "model_scores")).persist()
+    cur = cut_lineage(current_scores(table(spark, tables_dir, "model_scores")))
     present = cur.groupBy("split").agg(*[F.count(c).alias(c) for c in PRED_COLS]).collect()
     sets = {r["split"]: {c for c in PRED_COLS if r[c] > 0} for r in present}
     if "valid" in sets and "test" in sets and sets["valid"] != sets["test"]:

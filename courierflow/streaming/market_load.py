@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierflow.functions.columns import epoch_micros, from_epoch_micros
+from courierflow.operators.lineage import cut_lineage
 from courierflow.sources.tables import SNAPSHOTS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -39,16 +40,17 @@ def _prefix_max_before(times: DataFrame, partitions: int) -> DataFrame:
     """For each distinct ``r`` with batch maximum ``m``: the maximum ``m`` over strictly smaller ``r``.
 
     Ranges of ``r`` are processed in parallel; each range adds the maximum of all earlier ranges.
+    Range bounds come from a sample, so the tagged rows are materialised once and every branch
+    sees the same ranges, also when a task is retried.
     """
-    ranged = times.repartitionByRange(partitions, "r").withColumn("_range", F.spark_partition_id()).persist()
+    ranged = cut_lineage(times.repartitionByRange(partitions, "r").withColumn("_range", F.spark_partition_id()))
     range_max = ranged.groupBy("_range").agg(F.max("m").alias("_rm"))
     offsets = range_max.select("_range", F.max("_rm").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
     w = Window.partitionBy("_range").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max("m").over(w))
-    out = local.join(F.broadcast(offsets), "_range").select(
+    return local.join(F.broadcast(offsets), "_range").select(
         "r", "m", F.greatest(F.col("_local"), F.col("_off")).alias("before"))
-    return out
 
 
 class MarketLoadSink:

@@ -95,4 +95,5 @@ JOBS: dict[str, Job] = {
     "model_persistence": modeling.model_persistence_job,
     "train_stacked_model": modeling.train_stacked_model_job,
     "score_new_deliveries": modeling.score_new_deliveries_job,
+    "lagged_telemetry_shifted": timeseries.lagged_telemetry_shifted_job,
 }

@@ -141,3 +141,9 @@ def snapshot_asof_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFr
     return joined.select("delivery_id", "snapshot_id",
                          seconds_between("observed_at", "created_at").alias("lag_seconds"),
                          "snap_onshift", "snap_busy", "snap_outstanding")
+
+
+def lagged_telemetry_shifted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag features with true time lags: for lag L, the market's latest row in ``[t - 2L, t - L]``, zero-filled."""
+    out = lag_columns(market_rows(spark, tables_dir), shift=True)
+    return out.select("delivery_id", *[f"{c}_lag_{n}min" for c in SIGNALS for n in LAG_MINUTES])

@@ -79,8 +79,9 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 50) -> DataFrame:
 def kernel_density(df: DataFrame, column: str | Column, points: int = 200, pad: float = 3.0) -> DataFrame:
     """Gaussian kernel density on ``points`` equally spaced grid points, bandwidth ``s * n^(-1/5)``.
 
-    Values are first reduced to ``(value, count)`` pairs, then one aggregate sums every grid
-    point's kernel terms, so the work is one pass and the result is ``points`` numbers.
+    Values are first reduced to ``(value, count)`` pairs; each pair then contributes one kernel
+    term per grid point, summed by point. Work grows with distinct values times grid points,
+    never with rows, and the result is ``points`` numbers.
     """
     spark = df.sparkSession
     x = (F.col(column) if isinstance(column, str) else column).cast("double")
@@ -96,10 +97,15 @@ def kernel_density(df: DataFrame, column: str | Column, points: int = 200, pad:
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     grid[-1] = hi
     weights = data.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    sums = weights.agg(*[F.sum(F.col("w") * F.exp(-F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2) / 2)).alias(f"g{i}")
-                         for i, g in enumerate(grid)]).collect()[0]
+    g = F.when(F.col("point") == points - 1, F.lit(hi)).otherwise(
+        F.lit(lo) + F.lit(hi - lo) * F.col("point") / F.lit(points - 1))
+    terms = weights.select("x", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    sums = (terms.groupBy("point")
+            .agg(F.sum(F.col("w") * F.exp(-F.pow((g - F.col("x")) / F.lit(h), 2) / 2)).alias("s"))
+            .collect())
+    by_point = {r["point"]: r["s"] for r in sums}
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return spark.createDataFrame([(i, g, float(sums[f"g{i}"]) * norm) for i, g in enumerate(grid)], schema)
+    return spark.createDataFrame([(i, x, float(by_point[i]) * norm) for i, x in enumerate(grid)], schema)
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:

@@ -51,7 +51,7 @@ def preprocess(raw: DataFrame, shift_lags: bool = False) -> DataFrame:
     """Raw deliveries (repeated rows once) to the processed table of cleaned rows and derived features.
 
     ``shift_lags`` chooses true time lags for the lag, burst and velocity features; by default
-    the lags are the telemetry of the same market and time (the project's lag semantics).
+    the lags are the telemetry of the same market and time (the lag acts only as a tolerance).
     """
     df = distinct_deliveries(raw)
     df = df.withColumn("_local", local_time("created_at"))

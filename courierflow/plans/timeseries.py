@@ -81,7 +81,7 @@ def lag_columns(df: DataFrame, shift: bool = False) -> DataFrame:
 
 
 def lagged_telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lag features as the project computes them: the same-time row's telemetry, zero-filled."""
+    """Default lag features: the telemetry of the same market's latest-id row at the same time, zero-filled."""
     out = lag_columns(market_rows(spark, tables_dir), shift=False)
     return out.select("delivery_id", *[f"{c}_lag_{n}min" for c in SIGNALS for n in LAG_MINUTES])
 

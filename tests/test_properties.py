@@ -52,3 +52,18 @@ def test_out_of_fold_ignores_own_fold_labels(spark):
     a = {r["delivery_id"]: r["cat_encoded"] for r in target_encode_oof(df, ["cat"], "y").where("fold = 0").collect()}
     b = {r["delivery_id"]: r["cat_encoded"] for r in target_encode_oof(changed, ["cat"], "y").where("fold = 0").collect()}
     assert a == pytest.approx(b)
+
+
+def test_sample_is_exact_unique_and_reproducible(spark):
+    td = tables_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = [r[0] for r in JOBS["sample_rows"](spark, td).select("delivery_id").collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
+        b = [r[0] for r in JOBS["sample_rows"](spark, td).select("delivery_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    n_all = deliveries(spark, td, []).count()
+    assert len(a) == min(5000, n_all) == len(set(a))
+    assert sorted(a) == sorted(b)

@@ -10,20 +10,27 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "courierflow.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "courierflow",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "courierflow",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC session time, AQE on, no web UI."""
+    """A session with the settings the jobs assume: UTC session time, AQE on, no web UI.
+
+    ``master=None`` leaves the master to the launcher (spark-submit on a cluster), and
+    ``shuffle_partitions=None`` keeps the cluster's own setting.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -7,7 +7,8 @@ advances between micro-batches, which would make the result depend on how the fe
 into batches, so each micro-batch applies the rule exactly:
 
 * copies of a snapshot (same id, same ``received_at``) are dropped by a stateful
-  ``dropDuplicatesWithinWatermark`` whose state is evicted by a watermark on ``received_at``;
+  ``dropDuplicatesWithinWatermark`` whose state is evicted by a watermark on ``received_at``,
+  and snapshots without a market are dropped before the lateness rule sees them;
 * a tiny carried state (latest ``received_at`` and the maxima of ``observed_at`` before and at
   it) plus a within-batch prefix maximum over ``received_at`` give every row its threshold;
 * kept rows are reduced to per-(market, window) partial sums, written under the batch id.
@@ -74,7 +75,8 @@ class MarketLoadSink:
         r_last = prev["r_last"] if prev else None
         m_before = prev["m_before"] if prev else None
         m_at = prev["m_at"] if prev else None
-        rows = batch.select("market_id", F.col("observed_at"), F.col("received_at"), *COUNTERS.values()) \
+        rows = batch.where(F.col("market_id").isNotNull()) \
+                    .select("market_id", F.col("observed_at"), F.col("received_at"), *COUNTERS.values()) \
                     .withColumn("r", epoch_micros("received_at")).withColumn("o", epoch_micros("observed_at")).persist()
         times = rows.groupBy("r").agg(F.max("o").alias("m"))
         pref = _prefix_max_before(times, self.partitions)
@@ -84,7 +86,7 @@ class MarketLoadSink:
         thr = pref.select("r", F.greatest(F.col("before"), carried).alias("mx"))
         judged = rows.join(thr, "r").withColumn(
             "late", F.col("mx").isNotNull() & (F.col("o") < F.col("mx") - F.lit(LATENESS_HOURS * 3600 * 1_000_000)))
-        kept = judged.where(~F.col("late") & F.col("market_id").isNotNull())
+        kept = judged.where(~F.col("late"))
         width = WINDOW_MINUTES * 60 * 1_000_000
         start = from_epoch_micros(F.floor(F.col("o") / F.lit(width)) * F.lit(width)).alias("window_start")
         partial = kept.groupBy("market_id", start).agg(

@@ -19,10 +19,10 @@ def checkpoint_root(df: DataFrame) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a table under the checkpoint folder; unchanged when none is configured."""
+    """Materialise ``df`` as a table under the checkpoint folder; raises when none is configured."""
     root = checkpoint_root(df)
     if not root:
-        return df
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{root.rstrip('/')}/courierflow-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

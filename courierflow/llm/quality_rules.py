@@ -133,7 +133,8 @@ def judge(docs: DataFrame, labels: DataFrame, keep: list[str], risk: float = RIS
     """
     row = F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row")
     counted = cut_lineage(with_counts(docs, [row, F.col("doc_id"), F.coalesce("lang", F.lit("")).alias("stratum")]))
-    cutoffs = certified_cutoffs(counted.select("doc_id", "stratum", "junk", "base_failed"), labels, risk, error)
+    # Written first, so that the join knows its size and can leave the documents where they are.
+    cutoffs = cut_lineage(certified_cutoffs(counted.select("doc_id", "stratum", "junk", "base_failed"), labels, risk, error))
     junk = F.coalesce(F.col("junk") >= F.col("cutoff"), F.lit(False))
     return (counted.join(cutoffs, "stratum", "left")
             .select("row", *COUNTS, "base_failed", (~F.col("base_failed") & ~junk).alias("kept")))

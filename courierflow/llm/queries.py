@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.llm import byte_bpe, mixing, quality_rules, simhash, substring_dedup
-from courierflow.llm.tables import read
+from courierflow.llm import (byte_bpe, chats, licenses, mixing, nearest, page_text, quality_rules, simhash, substring_dedup,
+                             suffix_dedup)
+from courierflow.llm.tables import WHITE_SPACE, read
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -49,4 +50,32 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document an earlier passage repeats, and a digest of the rest."""
     found = substring_dedup.without_repeats(read(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", WHITE_SPACE, " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document the corpus holds elsewhere too, byte by byte, and a digest of the rest."""
+    found = suffix_dedup.without_repeated_strings(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence statements of every document."""
+    return licenses.license_labels(read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation's longest log, rendered for training."""
+    return chats.longest_conversations(read(spark, tables_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector."""
+    vectors = nearest.scaled(read(spark, tables_dir, "embeddings"), "embedding")
+    return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"))

@@ -9,7 +9,7 @@ they're dealt out and counted passage by passage instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 
 from courierflow.llm.grams import inside, run_hashes, sliding_least
 from courierflow.llm.tables import map_columns
+from courierflow.operators.lineage import cut_lineage
 
 #: From so many occurrences on, an anchor's passages are dealt out one by one.
 CROWDED = 1000
+#: Bytes of blocks that a task compares at a time.
+AT_ONCE = 16_000_000
+
+#: Hashes of the passages in each block of a batch, end to end, and their number.
+Hashes = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,21 @@ def repeated_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
         count = np.minimum(np.diff(np.append(new, len(doc))), 2)  # two in a document already make a repeat
         return [pa.array(np.array(ids, dtype=np.int64)[doc[new]]), pa.array(value[new]), pa.array(count.astype(np.int32))]
 
-    found = map_columns(docs.select("doc_id", "text"), "doc_id long, anchor long, n int", find)
+    # Written once, as it's read both to count anchors and to find their documents.
+    found = cut_lineage(map_columns(docs.select("doc_id", "text"), "doc_id long, anchor long, n int", find))
     repeated = found.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1")
     crowded = F.col("places") >= CROWDED
     return (found.join(repeated, "anchor").groupBy("doc_id")
             .agg(F.collect_list(F.when(~crowded, F.col("anchor"))).alias("shared"), F.collect_list(F.when(crowded, F.col("anchor"))).alias("crowded")))
 
 
-def with_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
-    """Documents that hold repeated anchors, with those."""
-    marked = repeated_anchors(docs, kind)
-    # A left join, so that the shuffle of the texts is the one that the result uses again.
-    joined = docs.select("doc_id", "text").join(marked.hint("merge"), "doc_id", "left")
-    return joined.where(F.coalesce(F.size("shared") + F.size("crowded"), F.lit(0)) > 0)
+def packed(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``doc_id``, ``text`` and ``rest``, a struct of the ``keep`` columns.
+
+    All later steps read these three columns, so the texts are shuffled once for all of them.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in keep)) if keep else F.lit(0)
+    return docs.select("doc_id", "text", rest.alias("rest"))
 
 
 def chosen(a: Anchors, lists: list[list[int] | None]) -> np.ndarray:
@@ -96,35 +104,122 @@ def chosen(a: Anchors, lists: list[list[int] | None]) -> np.ndarray:
     return np.flatnonzero(np.isin(a.value, np.concatenate(wanted))) if wanted else np.zeros(0, dtype=np.int64)
 
 
-def crowded_spans(marked: DataFrame, kind: Passages, *, spare_first: bool) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``stop``) of repeated passages with crowded anchors.
+def blocks(docs: DataFrame, kind: Passages, block_type: str, build: Callable[[Anchors, np.ndarray], pa.Array]) -> DataFrame:
+    """A row for each repeated anchor's passages in each document of ``packed``.
 
-    Every passage is a row of its own. Its occurrences are counted by an aggregate that combines
-    rows before the shuffle. ``spare_first``: the earliest occurrence isn't a repeat.
+    Columns: ``deal``, ``anchor``, ``crowded``, ``doc_id``, ``start`` (of the first passage) and
+    ``block``, made by ``build`` from the anchors with the given indexes. Rows are partitioned by
+    ``deal``: those of an anchor come together unless it's crowded.
     """
 
-    def list_passages(ids: list, texts: list, crowded: list) -> list:
+    def cut(ids: list, texts: list, rest: list, shared: list, crowded: list) -> list:
         a = anchors(encoded(texts), kind)
-        picked = chosen(a, crowded)
-        counts = a.last[picked] - a.first[picked] + 1
-        starts = np.repeat(a.first[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        hashes = run_hashes(a.symbols, kind.window)[starts] if len(starts) else np.zeros(0, np.uint64)
-        doc = np.repeat(a.doc[picked], counts)
-        return [pa.array(np.array(ids, dtype=np.int64)[doc]), pa.array((starts - a.begins[doc]).astype(np.int32)), pa.array(hashes.view(np.int64))]
-
-    rows = map_columns(marked.where("size(crowded) > 0").select("doc_id", "text", "crowded"), "doc_id long, start int, passage long", list_passages)
+        many = np.isin(np.arange(len(a.value)), chosen(a, crowded))
+        picked = np.union1d(chosen(a, shared), np.flatnonzero(many))
+        doc, many = a.doc[picked], many[picked]
+        doc_ids = np.array(ids, dtype=np.int64)[doc]
+        return [np.where(many, doc_ids, a.value[picked]), a.value[picked], many, doc_ids,
+                (a.first[picked] - a.begins[doc]).astype(np.int32), build(a, picked)]
+
+    # No filter for documents without repeated anchors: it would change the shuffle of the texts,
+    # which could then not be used again by ``with_spans``.
+    marked = docs.join(repeated_anchors(docs, kind).hint("merge"), "doc_id", "left")
+    schema = f"deal long, anchor long, crowded boolean, doc_id long, start int, block {block_type}"
+    return map_columns(marked, schema, cut).repartition("deal")
+
+
+@dataclass
+class Found:
+    """Passages of some blocks: which of them repeat among these, and one of each kind."""
+
+    doc: np.ndarray
+    start: np.ndarray
+    block: np.ndarray
+    passage: np.ndarray
+    again: np.ndarray
+    earliest: np.ndarray
+
+    def spans(self, window: int) -> list[pa.Array]:
+        """Documents, starts and stops of what ``again`` covers.
+
+        The passages of a block all hold its anchor, so those that repeat cover a single span.
+        """
+        hit = np.flatnonzero(self.again)
+        begins = np.flatnonzero(np.diff(self.block[hit], prepend=-1))
+        ends = np.append(begins[1:], len(hit))[:len(begins)] - 1
+        return [pa.array(self.doc[hit[begins]]), pa.array(self.start[hit[begins]].astype(np.int32)),
+                pa.array((self.start[hit[ends]] + window).astype(np.int32))]
+
+
+def compare(table: pa.Table, hashes: Hashes, spare_first: bool) -> Found:
+    """Compares all passages of the blocks in ``table``. ``spare_first``: the earliest isn't a repeat."""
+    batch = table.combine_chunks().to_batches()[0]
+    passage, counts = hashes(batch)
+    block = np.repeat(np.arange(len(counts)), counts)
+    doc = batch["doc_id"].to_numpy()[block]
+    start = batch["start"].to_numpy()[block] + np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order = np.lexsort((start, doc, passage))
+    same = passage[order[1:]] == passage[order[:-1]]
+    again, earliest = np.zeros(len(order), dtype=bool), np.ones(len(order), dtype=bool)
+    again[order[1:]] = same
+    earliest[order[1:]] = ~same
+    if not spare_first:
+        again[order[:-1]] |= same
+    return Found(doc, start, block, passage, again, earliest)
+
+
+def crowded_spans(dealt: DataFrame, kind: Passages, hashes: Hashes, *, spare_first: bool) -> DataFrame:
+    """Spans (``doc_id``, ``start``, ``stop``) of repeated passages with crowded anchors.
+
+    Each task compares its own blocks first. Of every passage that it holds, only the earliest goes
+    on, as a row of its own, to be compared with those of other tasks. However often a passage
+    occurs, it gives a task of the next step no more rows than there were tasks.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, lambda batch: batch["crowded"]):
+            found = compare(table, hashes, spare_first)
+            doc, start, stop = found.spans(kind.window)
+            one = found.earliest
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([doc, pa.array(found.doc[one])]), pa.concat_arrays([start, pa.array(found.start[one].astype(np.int32))]),
+                 pa.concat_arrays([stop, pa.array((found.start[one] + kind.window).astype(np.int32))]),
+                 pa.concat_arrays([pa.nulls(len(doc), pa.int64()), pa.array(found.passage[one])])], names=["doc_id", "start", "stop", "passage"])
+
+    rows = dealt.mapInArrow(combine, "doc_id long, start int, stop int, passage long")
     place = F.struct("doc_id", "start")
-    known = rows.groupBy("passage").agg(F.count("*").alias("n"), F.min(place).alias("earliest")).where("n > 1")
+    known = (rows.where("passage is not null").groupBy("passage").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
+             .where("n > 1"))
     again = rows.join(known, "passage")
     if spare_first:
         again = again.where(place != F.col("earliest"))
-    return again.select("doc_id", "start", (F.col("start") + kind.window).alias("stop"))
+    return rows.where("passage is null").select("doc_id", "start", "stop").union(again.select("doc_id", "start", "stop"))
+
+
+def gathered(batches: Iterator[pa.RecordBatch], wanted: Callable[[pa.RecordBatch], pa.Array], whole: str | None = None) -> Iterator[pa.Table]:
+    """Tables of some ``AT_ONCE`` bytes from the wanted rows; rows sorted by ``whole`` aren't parted where it's equal."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        part = batch.filter(wanted(batch))
+        waiting.append(part)
+        size += part.nbytes
+        if size >= AT_ONCE:
+            table = pa.Table.from_batches(waiting)
+            values = table[whole].to_numpy() if whole else None
+            end = int(np.searchsorted(values, values[-1])) if whole else len(table)
+            if end:
+                yield table.slice(0, end)
+            waiting = table.slice(end).to_batches()
+            size = sum(b.nbytes for b in waiting) if end else 0
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, with the lists ``starts`` and ``stops`` of its spans."""
+    """Every document of ``packed``, with the lists ``starts`` and ``stops`` of its spans."""
     lists = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return docs.select("doc_id", "text").join(lists.hint("merge"), "doc_id", "left")
+    return docs.join(lists.hint("merge"), "doc_id", "left")
 
 
 def covered(length: int, starts: list[int] | None, stops: list[int] | None) -> np.ndarray:

@@ -13,111 +13,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.llm.grams import run_hashes, word_symbols
-from courierflow.llm.repeats import Passages, anchors, chosen, covered, crowded_spans, encoded, with_anchors, with_spans
+from courierflow.llm.repeats import Anchors, Passages, blocks, compare, covered, crowded_spans, encoded, gathered, packed, with_spans
 from courierflow.llm.tables import map_columns
 
 WINDOW = 20
 WORDS = Passages(word_symbols, WINDOW, gram=6)
-#: Passages sorted at a time when factors are settled.
-SETTLED_AT_ONCE = 2_000_000
 
 
-def factor_blocks(marked: DataFrame) -> DataFrame:
-    """Passages around each shared anchor: ``anchor``, ``doc_id``, ``start`` of the first one, and ``passages``, a hash of each."""
+def passage_hashes(a: Anchors, picked: np.ndarray) -> pa.Array:
+    """For each anchor, a list with a hash of every passage around it."""
+    counts = a.last[picked] - a.first[picked] + 1
+    at = np.repeat(a.first[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    hashes = run_hashes(a.symbols, WINDOW).view(np.int64)[at] if len(at) else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(hashes))
 
-    def cut(ids: list, texts: list, shared: list) -> list:
-        a = anchors(encoded(texts), WORDS)
-        picked = chosen(a, shared)
-        hashes = run_hashes(a.symbols, WINDOW).view(np.int64) if len(picked) else np.zeros(0, np.int64)
-        counts = a.last[picked] - a.first[picked] + 1
-        at = np.repeat(a.first[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(hashes[at]))
-        doc = a.doc[picked]
-        return [pa.array(a.value[picked]), pa.array(np.array(ids, dtype=np.int64)[doc]),
-                pa.array((a.first[picked] - a.begins[doc]).astype(np.int32)), lists]
 
-    return map_columns(marked.where("size(shared) > 0").select("doc_id", "text", "shared"),
-                       "anchor long, doc_id long, start int, passages array<long>", cut)
+def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch["block"].flatten().to_numpy(), batch["block"].value_lengths().to_numpy()
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the blocks' passages that occur earlier. Blocks come sorted by anchor."""
-    waiting: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        waiting.append(batch)
-        size += len(batch.column(3).flatten())
-        if size >= SETTLED_AT_ONCE:
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            anchor = table["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            yield from later_spans(table.slice(0, whole))
-            waiting = table.slice(whole).to_batches()
-            size = sum(len(b.column(3).flatten()) for b in waiting)
-    if waiting:
-        yield from later_spans(pa.Table.from_batches(waiting))
-
-
-def later_spans(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
-    if not len(blocks):
-        return
-    blocks = blocks.combine_chunks()
-    lists = blocks["passages"].chunk(0)
-    counts = np.diff(lists.offsets.to_numpy())
-    block = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
-    passage, doc, start = lists.flatten().to_numpy(), blocks["doc_id"].to_numpy()[block], blocks["start"].to_numpy()[block] + within
-    order = np.lexsort((start, doc, passage))
-    later = np.zeros(len(order), dtype=bool)
-    later[order[1:]] = passage[order[1:]] == passage[order[:-1]]
-    # An anchor's passages all contain it, so the repeated ones among them cover a single span.
-    hit = np.flatnonzero(later)
-    if len(hit):
-        begins = np.flatnonzero(np.diff(block[hit], prepend=-1))
-        ends = np.append(begins[1:], len(hit)) - 1
-        yield pa.RecordBatch.from_arrays([pa.array(doc[hit[begins]]), pa.array(start[hit[begins]].astype(np.int32)),
-                                          pa.array((start[hit[ends]] + WINDOW).astype(np.int32))], names=["doc_id", "start", "stop"])
+    for table in gathered(batches, lambda batch: pc.invert(batch["crowded"]), whole="anchor"):
+        yield pa.RecordBatch.from_arrays(compare(table, listed, spare_first=True).spans(WINDOW), names=["doc_id", "start", "stop"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word spans (``doc_id``, ``start``, ``stop``) covered by passages that occur earlier; they may overlap."""
-    marked = with_anchors(docs, WORDS)
-    blocks = factor_blocks(marked).repartition("anchor").sortWithinPartitions("anchor")
-    return (blocks.mapInArrow(settle, "doc_id long, start int, stop int")
-            .union(crowded_spans(marked, WORDS, spare_first=True)))
+    dealt = blocks(docs, WORDS, "array<long>", passage_hashes)
+    return (dealt.sortWithinPartitions("anchor").mapInArrow(settle, "doc_id long, start int, stop int")
+            .union(crowded_spans(dealt, WORDS, listed, spare_first=True)))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by single spaces.
+def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed``, ``kept`` and ``rest``, a struct of the ``keep`` columns.
 
-    Earlier means a smaller ``doc_id``, or an earlier word of the same document. Passages are judged
-    on the whole input, not on what is left of it. A null text has no words, and ``kept`` is empty
-    where nothing remains. ``doc_id`` must not repeat. Other columns are left out.
+    ``kept`` holds the remaining words, joined by single spaces; a text that loses nothing stays as
+    it is, white space included. Earlier means a smaller ``doc_id``, or an earlier word of the same document.
+    Passages are judged on the whole input, not on what is left of it. A null text has no words.
+    ``doc_id`` must not repeat.
     """
+    docs = packed(docs, list(keep))
 
-    def cut(ids: list, texts: list, starts: list, stops: list) -> list:
+    def cut(ids: list, texts: list, rest: list, starts: list, stops: list) -> list:
         n, removed, kept = [], [], []
         for text, a, b in zip(encoded(texts), starts, stops):
             words = text.split()
             gone = covered(len(words), a, b) if a else None
             n.append(len(words))
             removed.append(int(gone.sum()) if a else 0)
-            kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if a else words).decode())
-        return [ids, n, removed, kept]
+            kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode() if a else text.decode())
+        return [ids, n, removed, kept, rest]
 
-    return map_columns(with_spans(docs, repeated_spans(docs)), "doc_id long, n_words long, n_removed long, kept string", cut)
+    schema = f"doc_id long, n_words long, n_removed long, kept string, rest {docs.schema['rest'].dataType.simpleString()}"
+    return map_columns(with_spans(docs, repeated_spans(docs)), schema, cut)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` brought up to date.
-
-    Texts that lose nothing stay as they are, white space included.
-    """
-    cut = without_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), F.col("kept").alias("cut_text"))
-    text = F.when(F.col("cut_id").isNull(), docs["text"]).otherwise(F.col("cut_text"))
-    now = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(cut, docs["doc_id"] == cut["cut_id"], "left").select(*(now.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns))
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` brought up to date."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = without_repeats(docs.withColumn("text", F.coalesce("text", F.lit(""))), tuple(others))
+    now = {"doc_id": F.col("doc_id"), "text": F.col("kept"),
+           "n_chars": F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("rest.n_chars"))}
+    return cut.select(*((now[c] if c in now else F.col("rest")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))

@@ -22,7 +22,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def map_columns(df: DataFrame, schema: str, function: Callable[..., list[list]], *, chars: int = 4_000_000) -> DataFrame:
-    """Run ``function(*columns)``, Python lists in and out, over slices of at most ``chars`` of text.
+    """Run ``function(*columns)``, Python lists in and lists or arrays out, over slices of at most ``chars`` of text.
 
     A slice ends once its texts and binaries add up to ``chars`` characters, so a batch of very
     long texts doesn't multiply a worker's memory.
@@ -37,7 +37,7 @@ def map_columns(df: DataFrame, schema: str, function: Callable[..., list[list]],
             for part in slices(batch, chars):
                 out = function(*(column.to_pylist() for column in part.columns))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, field.type) if not isinstance(values, pa.Array) else values
+                    [values if isinstance(values, pa.Array) else pa.array(values, field.type)
                      for values, field in zip(out, target, strict=True)], schema=target)
 
     return df.mapInArrow(run, schema)

@@ -21,8 +21,8 @@ from courierflow.llm.grams import inside, run_hashes, sliding_least
 from courierflow.llm.tables import map_columns
 from courierflow.operators.lineage import cut_lineage
 
-#: From so many occurrences on, an anchor's passages are dealt out one by one.
-CROWDED = 1000
+#: Most blocks of an anchor that one task gathers (some 20 MB). Beyond it, passages are dealt out one by one.
+CROWDED = 50_000
 #: Bytes of blocks that a task compares at a time.
 AT_ONCE = 16_000_000
 

@@ -116,13 +116,12 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     q = q.select(group, "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"))
     q = q.withColumn("iqr", F.col("p75") - F.col("p25"))
     v = F.col(value).cast("double")
-    inner = (data.join(q.select(group, "p25", "p75", "iqr"), on=group)
-             .groupBy(group).agg(
-                 F.min(F.when(v >= F.col("p25") - 1.5 * F.col("iqr"), v)).alias("whisker_low"),
-                 F.max(F.when(v <= F.col("p75") + 1.5 * F.col("iqr"), v)).alias("whisker_high")))
-    out = (data.join(inner, on=group)
-           .groupBy(group).agg(F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).alias("n_outliers")))
-    return q.join(inner, on=group).join(out, on=group).select(
+    # A value lies outside the whiskers exactly when it lies outside the fences, so one pass finds both.
+    above, below = v >= F.col("p25") - 1.5 * F.col("iqr"), v <= F.col("p75") + 1.5 * F.col("iqr")
+    spread = (data.join(q.select(group, "p25", "p75", "iqr"), on=group)
+              .groupBy(group).agg(F.min(F.when(above, v)).alias("whisker_low"), F.max(F.when(below, v)).alias("whisker_high"),
+                                  F.count_if(~above | ~below).alias("n_outliers")))
+    return q.join(spread, on=group).select(
         group, "n", "p25", "median", "p75", "iqr", "whisker_low", "whisker_high",
         F.col("n_outliers").cast("long").alias("n_outliers"))
 
@@ -187,7 +186,10 @@ def grouped_approx_quantiles(df: DataFrame, groups: list[str], value: str, probs
 
 
 def approx_distinct(column: str, lg_k: int = 14) -> Column:
-    """Mergeable HLL estimate of distinct non-NULL values (exact for small counts, ~1% error beyond)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    """Mergeable HLL estimate of distinct non-NULL texts (exact for small counts, ~1% error beyond).
+
+    The sketch ignores empty texts, so each gets a prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column).cast("string")), lg_k))
 
 

@@ -83,7 +83,9 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column | str] | list[str],
             for (i, lo, hi), rid in ranges.items():
                 x = F.col(f"_q{i}")
                 width = (hi - lo) / buckets
-                b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+                # Values so close that the width vanishes fall into two buckets, the lowest value and the rest.
+                b = (F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)) if width
+                     else (x > F.lit(lo))).cast("int")
                 cells.append(F.when(x.between(lo, hi),
                                     F.struct(F.lit(rid).alias("rid"), b.alias("b"), x.alias("x"))))
             hist = (data.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))

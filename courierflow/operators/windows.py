@@ -26,18 +26,16 @@ HALO = "_halo"
 
 def chunk_seconds_for(df: DataFrame, ts: str, partition: str, rows_per_chunk: int = 2_000_000,
                       min_seconds: int = 60) -> int:
-    """Chunk length giving about ``rows_per_chunk`` rows per (partition, chunk) on average.
+    """Chunk length at which the busiest partition has about ``rows_per_chunk`` rows in a chunk.
 
-    One cheap aggregate (count, time range, approximate number of partitions).
+    One cheap aggregate: rows and time range of each partition.
     """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"),
-                 F.approx_count_distinct(partition).alias("k")).collect()[0]
-    if not row["n"] or row["lo"] is None:
+    each = df.where(F.col(ts).isNotNull()).groupBy(partition).agg(F.count("*").alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"))
+    seconds = F.greatest((epoch_micros("hi") - epoch_micros("lo")) / 1e6, F.lit(1.0))
+    row = each.agg(F.max(F.col("n") / seconds).alias("rate"), F.max(seconds).alias("span")).first()
+    if row["rate"] is None:
         return 86_400
-    span = max((row["hi"] - row["lo"]).total_seconds(), 1.0)
-    parts = max(row["k"], 1)
-    seconds = span * rows_per_chunk * parts / row["n"]
-    return int(max(min_seconds, math.ceil(min(seconds, span + 1))))
+    return int(max(min_seconds, math.ceil(min(rows_per_chunk / row["rate"], row["span"] + 1))))
 
 
 def chunk_of(ts: str | Column, chunk_seconds: int) -> Column:

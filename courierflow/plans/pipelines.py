@@ -9,7 +9,6 @@ interaction columns. Lineage is cut at the statistic barriers so plans stay smal
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +46,12 @@ IDENTIFIERS = ["market_id", "store_id", "store_primary_category", "order_protoco
 TIMESTAMPS = ["created_at", "actual_delivery_time"]
 
 
-def preprocess(raw: DataFrame, shift_lags: bool = False) -> DataFrame:
+def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = True) -> DataFrame:
     """Raw deliveries (repeated rows once) to the processed table of cleaned rows and derived features.
 
     ``shift_lags`` chooses true time lags for the lag, burst and velocity features; by default
     the lags are the telemetry of the same market and time (the lag acts only as a tolerance).
+    ``drop_outliers`` removes extreme durations and item counts; models keep them, to score every delivery.
     """
     df = distinct_deliveries(raw)
     df = df.withColumn("_local", local_time("created_at"))
@@ -64,7 +64,8 @@ def preprocess(raw: DataFrame, shift_lags: bool = False) -> DataFrame:
     df = flag_and_clip_telemetry(df, COUNTERS, "load_telemetry_missing")
     df = cut_lineage(hierarchical_median_impute(df, list(ESTIMATE_RENAMES.values()) + COUNTERS, ["store_id", "market_id"]))
     df = duration_target(df, out=TARGET)
-    df, _ = iqr_filter(df, TARGET, 3.0)
+    if drop_outliers:
+        df, _ = iqr_filter(df, TARGET, 3.0)
     df = cut_lineage(df)
     # order features: clip prices, rename, ratios, store-median flag and bins (before the item filter)
     df = df.withColumns({c: clip_lower(c).cast("int") for c in ["subtotal", "min_item_price", "max_item_price"]})
@@ -75,7 +76,8 @@ def preprocess(raw: DataFrame, shift_lags: bool = False) -> DataFrame:
     df = quantile_bins(df, {"order_subtotal": "order_subtotal_bucket",
                             "order_num_distinct_items": "order_distinct_items_bucket"}, 4)
     df = cut_lineage(df)
-    df, _ = iqr_filter(df, "order_total_items", 15.0)
+    if drop_outliers:
+        df, _ = iqr_filter(df, "order_total_items", 15.0)
     df = store_features(df)
     df = load_ratios(df)
     df = cut_lineage(df)
@@ -113,11 +115,17 @@ def model_inputs(df: DataFrame) -> list[str]:
 
 
 def cached_features(spark: SparkSession, tables_dir: str, name: str = "feature_matrices") -> DataFrame:
-    """Feature matrices for a tables folder, built once per work folder and read back afterwards."""
-    where = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
-    key = hashlib.md5(where.encode()).hexdigest()[:12]
+    """Feature matrices of every delivery with a duration, built once per state of the deliveries table."""
+    key = tables_key(spark, tables_dir)
     path = f"{work_dir(spark).rstrip('/')}/cache/{name}-{key}"
     if not path_exists(spark, path + "/_SUCCESS"):
-        feats = feature_matrices(preprocess(read_deliveries(spark, tables_dir)))
+        feats = feature_matrices(preprocess(read_deliveries(spark, tables_dir), drop_outliers=False))
         write_parquet(feats, path, partition_by=["split"])
     return spark.read.parquet(path)
+
+
+def tables_key(spark: SparkSession, tables_dir: str) -> str:
+    """A name for the present state of the deliveries table: its files with their sizes and times."""
+    files = (read_deliveries(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0])
+    return hashlib.md5(f"{tables_dir.rstrip('/')} {files}".encode()).hexdigest()[:12]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 RAW_COLUMNS = [
     "market_id", "created_at", "actual_delivery_time", "store_id", "store_primary_category",
@@ -147,9 +148,14 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Spark's own file system access (works for any scheme)."""
+    """Whether ``path`` exists, through Spark's own file system access (works for any scheme).
+
+    Only a missing path gives False; any other fault is raised.
+    """
     try:
-        spark.read.format("text").load(path).limit(0).collect()
+        spark.read.format("text").load(path)
         return True
-    except Exception:  # missing path or unreadable folder
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

@@ -10,21 +10,24 @@ No watermark is used: copies of a delivery may arrive days apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from courierflow.sources.tables import DELIVERIES_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(DELIVERIES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return limited(spark.readStream.schema(DELIVERIES_SCHEMA), max_files_per_trigger).parquet(source_dir)
+
+
+def limited(reader: DataStreamReader, files: int | None) -> DataStreamReader:
+    """A stream that takes at most ``files`` new files at a time, or all that have arrived."""
+    return reader.option("maxFilesPerTrigger", files) if files else reader
 
 
 def start_delivery_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1, available_now: bool = True,
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
                           use_rocksdb: bool = True) -> StreamingQuery:
     """Start the ingest; with ``available_now`` it processes what has arrived and stops."""
     if use_rocksdb:
@@ -37,7 +40,7 @@ def start_delivery_ingest(spark: SparkSession, source_dir: str, sink_dir: str, c
 
 
 def run_delivery_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file that has arrived, then return the sink table as written so far."""
     query = start_delivery_ingest(spark, source_dir, sink_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()

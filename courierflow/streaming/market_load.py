@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courierflow.functions.columns import epoch_micros, from_epoch_micros
 from courierflow.operators.lineage import cut_lineage
-from courierflow.sources.tables import SNAPSHOTS_SCHEMA
+from courierflow.streaming.ingest import limited
+from courierflow.sources.tables import SNAPSHOTS_SCHEMA, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +63,9 @@ class MarketLoadSink:
         self.partitions = partitions
 
     def _state(self, spark: SparkSession, batch_id: int):
-        try:
-            st = spark.read.parquet(f"{self.out_dir}/state").where(F.col("batch_id") < batch_id)
-        except Exception:  # no batch committed yet
+        if not path_exists(spark, f"{self.out_dir}/state"):  # no batch committed yet
             return None
+        st = spark.read.parquet(f"{self.out_dir}/state").where(F.col("batch_id") < batch_id)
         rows = st.orderBy(F.col("batch_id").desc()).limit(1).collect()
         return rows[0] if rows else None
 
@@ -116,12 +116,10 @@ class MarketLoadSink:
 
 
 def start_market_load(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    stream = (spark.readStream.schema(SNAPSHOTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
-    # Event-time watermarks need TIMESTAMP; with a UTC session the cast keeps the instant.
-    unique = (stream.withColumn("_received", F.col("received_at").cast("timestamp"))
-              .withWatermark("_received", "1 hour").dropDuplicatesWithinWatermark(["snapshot_id"]))
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    stream = limited(spark.readStream.schema(SNAPSHOTS_SCHEMA), max_files_per_trigger).parquet(source_dir)
+    # No watermark: it would drop snapshots that arrive long after others without counting them as late.
+    unique = stream.dropDuplicates(["snapshot_id"])
     writer = unique.writeStream.foreachBatch(MarketLoadSink(out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -142,7 +140,7 @@ def late_rows(spark: SparkSession, out_dir: str) -> int:
 
 
 def run_market_load(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     query = start_market_load(spark, source_dir, out_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     if query.exception():

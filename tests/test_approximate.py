@@ -63,3 +63,9 @@ def test_snapshot_freshness(spark):
         assert r["n"] == len(vals) and r["n_late"] == late and r["max_delay"] == mx
         assert _rank_ok(vals, r["p50_delay"], 0.5, len(vals), 0.01)
         assert _rank_ok(vals, r["p99_delay"], 0.99, len(vals), 0.01)
+
+
+def test_distinct_count_includes_empty_text(spark):
+    from courierflow.operators.profile import approx_distinct
+
+    assert spark.createDataFrame([("",), ("a",), (None,), ("a",)], "s string").select(approx_distinct("s")).first()[0] == 2

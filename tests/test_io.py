@@ -2,11 +2,14 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from courierflow.operators import upsert
+from courierflow.operators.lineage import cut_lineage
 from courierflow.operators.upsert import merge_updates, stage_table
 from courierflow.plans.common import deliveries, table
-from courierflow.sources.ingest import parse_export
+from courierflow.sources.ingest import parse_export, parse_int, parse_timestamp
 from courierflow.sources.tables import DELIVERY_COLUMNS
 from tests.helpers import tables_dir
 
@@ -29,6 +32,35 @@ def test_merge_in_batches_and_twice_equals_single_merge(spark):
     assert sum(v[3] for v in once.values()) > 0
 
 
+def test_merge_goes_on_after_a_stop(spark, monkeypatch):
+    ups = table(spark, tables_dir("odd"), "delivery_updates")
+    run = tempfile.mkdtemp(prefix="merge-")
+    stage_table(deliveries(spark, tables_dir("odd")).select(*DELIVERY_COLUMNS), f"{run}/t")
+    paths = f"{run}/t", f"{run}/log", f"{run}/orphans"
+    with monkeypatch.context() as patch:
+        written = []
+
+        def stop(df):  # the updates are logged by then; the rewritten table is the last cut
+            written.append(df)
+            if len(written) == 4:
+                raise KeyboardInterrupt
+            return cut_lineage(df)
+
+        patch.setattr(upsert, "cut_lineage", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_updates(spark, *paths, ups)
+    orphans = spark.read.parquet(paths[2]).count()
+    assert merge_updates(spark, *paths, ups)["deliveries_rewritten"] > 0
+    assert spark.read.parquet(paths[2]).count() == orphans
+    assert {r["delivery_id"]: tuple(r) for r in spark.read.parquet(paths[0]).select(*COLS).collect()} == _merged(spark, [ups])
+
+
+def test_surrounding_white_space_is_no_fault(spark):
+    row = spark.createDataFrame([("\t2025-01-06 10:00:00\n", "\t 7\r")], "t string, n string").select(
+        parse_timestamp("t").isNotNull(), parse_int("n")[0]).first()
+    assert tuple(row) == (True, 7)
+
+
 def test_ingest_accounts_for_every_line(spark):
     raw = table(spark, tables_dir("sf0.01"), "delivery_export")
     res = parse_export(raw)

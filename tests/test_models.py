@@ -39,6 +39,15 @@ def test_oof_laws_and_quality(spark, small_budget):
     assert mae < base
 
 
+def test_holdout_scores_every_later_delivery(spark, small_budget):
+    td = tables_dir("sf0.001")
+    raw = spark.read.parquet(f"{td}/deliveries.parquet").distinct().where("actual_delivery_time >= created_at")
+    first, second = (t for t in raw.selectExpr("percentile(unix_micros(timestamp(created_at)), array(0.7, 0.85)) p").first()[0])
+    micros = F.unix_micros(F.col("created_at").cast("timestamp"))
+    want = {r[0]: r[1] for r in raw.where(micros > first).select("delivery_id", F.when(micros <= second, "valid").otherwise("test")).collect()}
+    assert {r["delivery_id"]: r["split"] for r in modeling.gbt_holdout_job(spark, td).collect()} == want
+
+
 def test_persistence_and_scoring(spark, small_budget):
     td = tables_dir("sf0.01")
     pers = modeling.model_persistence_job(spark, td)

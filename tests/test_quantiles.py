@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from courierflow.operators.binning import label_by_edges, quantile_edges
@@ -14,6 +14,7 @@ values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(
 
 @settings(max_examples=12, deadline=None)
 @given(values)
+@example([0.0, 5e-324])
 def test_matches_numpy(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0]

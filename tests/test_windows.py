@@ -99,3 +99,13 @@ def test_asof_tolerance_is_inclusive(spark):
     out = {r["delivery_id"]: r["snapshot_id"] for r in
            asof_join(left, right, "market_id", "created_at", "observed_at", "snapshot_id", ["v"], 900).collect()}
     assert out == {1: 10, 2: 10, 3: None, 4: None}
+
+
+def test_chunks_follow_the_busiest_market(spark):
+    """One market with a row a second among a hundred that have one row a minute."""
+    from courierflow.operators.windows import chunk_of, chunk_seconds_for
+
+    rows = spark.range(6000).selectExpr("'hot' m", "timestamp_seconds(id) t").union(
+        spark.range(10000).selectExpr("string(id % 100) m", "timestamp_seconds(id div 100 * 60) t"))
+    seconds = chunk_seconds_for(rows, "t", "m", rows_per_chunk=500)
+    assert rows.groupBy("m", chunk_of("t", seconds)).count().selectExpr("max(count)").first()[0] <= 501

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courierflow.functions.columns import clip_lower, fold_of, local_time
 from courierflow.operators.binning import quantile_bins
-from courierflow.operators.clean import drop_missing, duration_target, iqr_filter, split_by_cuts, time_cuts
+from courierflow.operators.clean import iqr_bounds, drop_missing, duration_target, iqr_filter, split_by_cuts, time_cuts
 from courierflow.operators.encoding import ENCODED_FEATURES, target_encode_fit, target_encode_oof
 from courierflow.operators.features import (
     ESTIMATE_RENAMES,
@@ -99,8 +99,11 @@ def feature_matrices(processed: DataFrame, smoothing: float = 10.0, folds: int =
     cuts = time_cuts(processed, "created_at", (0.70, 0.85))
     df = processed.withColumn("split", split_by_cuts("created_at", cuts))
     train = df.where(F.col("split") == "train").withColumn("_fold", fold_of("delivery_id", folds, seed))
-    enc = target_encode_fit(train, ENCODED_FEATURES, TARGET, smoothing)
-    train_enc = target_encode_oof(train, ENCODED_FEATURES, TARGET, "_fold").drop("_fold")
+    # Durations of days would move the mean of a small store by hours, so encodings count them as the longest usual one.
+    longest = iqr_bounds(train, TARGET, 3.0).upper
+    train = train.withColumn("_duration", F.least(TARGET, F.lit(longest)))
+    enc = target_encode_fit(train, ENCODED_FEATURES, "_duration", smoothing)
+    train_enc = target_encode_oof(train, ENCODED_FEATURES, "_duration", "_fold").drop("_fold", "_duration")
     later = enc.transform(df.where(F.col("split") != "train"))
     out = train_enc.unionByName(later)
     out = interaction_features(out)

@@ -78,11 +78,11 @@ def repeated_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
         order = np.lexsort((a.value, a.doc))
         doc, value = a.doc[order], a.value[order]
         new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])])[:len(doc)])
-        count = np.minimum(np.diff(np.append(new, len(doc))), 2)  # two in a document already make a repeat
-        return [pa.array(np.array(ids, dtype=np.int64)[doc[new]]), pa.array(value[new]), pa.array(count.astype(np.int32))]
+        count = np.diff(np.append(new, len(doc)))
+        return [pa.array(np.array(ids, dtype=np.int64)[doc[new]]), pa.array(value[new]), pa.array(count)]
 
     # Written once, as it's read both to count anchors and to find their documents.
-    found = cut_lineage(map_columns(docs.select("doc_id", "text"), "doc_id long, anchor long, n int", find))
+    found = cut_lineage(map_columns(docs.select("doc_id", "text"), "doc_id long, anchor long, n long", find))
     repeated = found.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1")
     crowded = F.col("places") >= CROWDED
     return (found.join(repeated, "anchor").groupBy("doc_id")

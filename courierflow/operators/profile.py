@@ -134,22 +134,16 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair; NULL below two pairs or for a constant side.
 
-    Each row is expanded into one ``(pair, a, b)`` record per unordered pair and aggregated by
-    pair; the partial aggregate leaves one row per pair per task before the shuffle.
+    All pairs are columns of one aggregate, so a row is read once and nothing but sums leaves a task.
     """
     spark = df.sparkSession
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    cells = F.array(*[F.struct(F.lit(k).alias("p"), F.col(columns[i]).cast("double").alias("a"),
-                               F.col(columns[j]).cast("double").alias("b")) for k, (i, j) in enumerate(pairs)])
-    sums = (df.select(F.explode(cells).alias("c"))
-            .groupBy("c.p")
-            .agg(F.regr_sxy("c.b", "c.a").alias("sxy"), F.regr_sxx("c.b", "c.a").alias("sxx"),
-                 F.regr_syy("c.b", "c.a").alias("syy")))
-    stats = {r["p"]: r for r in sums.collect()}
+    x = [F.col(c).cast("double") for c in columns]
+    sums = df.agg(*(F.struct(F.regr_sxy(x[j], x[i]), F.regr_sxx(x[j], x[i]), F.regr_syy(x[j], x[i])).alias(f"pair_{k}")
+                    for k, (i, j) in enumerate(pairs))).collect()[0]
     data = []
     for k, (i, j) in enumerate(pairs):
-        row = stats.get(k)
-        sxy, sxx, syy = (row["sxy"], row["sxx"], row["syy"]) if row else (None, None, None)
+        sxy, sxx, syy = sums[k]
         if sxy is None or not sxx or not syy:
             r = None
         elif i == j:

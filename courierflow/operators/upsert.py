@@ -35,6 +35,15 @@ def stage_table(deliveries: DataFrame, path: str) -> None:
     out.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
+def corrected(deliveries: DataFrame, updates: DataFrame, fields: list[str]) -> DataFrame:
+    """``deliveries`` with each of ``fields`` from its newest non-NULL update, for jobs that keep no merged table."""
+    version = F.struct("updated_at", "update_id")
+    newest = updates.groupBy("delivery_id").agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), version)).alias(f"_u_{f}") for f in fields])
+    return (deliveries.join(newest, "delivery_id", "left").withColumns({f: F.coalesce(f"_u_{f}", f) for f in fields})
+            .drop(*[f"_u_{f}" for f in fields]))
+
+
 def merge_updates(spark: SparkSession, table_path: str, log_path: str, orphan_path: str, updates: DataFrame) -> dict:
     """Apply ``updates`` to the stored table at ``table_path``; returns counts of what happened."""
     stored = spark.read.parquet(table_path)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.plans import blending, cleaning, encoding, features, io_jobs, modeling, profiling, timeseries
+from courierflow.plans import blending, cleaning, encoding, features, io_jobs, modeling, monitoring, profiling, timeseries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -95,5 +95,8 @@ JOBS: dict[str, Job] = {
     "model_persistence": modeling.model_persistence_job,
     "train_stacked_model": modeling.train_stacked_model_job,
     "score_new_deliveries": modeling.score_new_deliveries_job,
+    "batch_drift_report": monitoring.batch_drift_report_job,
+    "store_record_at_order_time": monitoring.store_record_at_order_time_job,
+    "store_support_report": monitoring.store_support_report_job,
     "lagged_telemetry_shifted": timeseries.lagged_telemetry_shifted_job,
 }

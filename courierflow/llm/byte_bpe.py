@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from courierflow.llm.tables import map_columns
@@ -133,13 +134,22 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLI
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (``doc_id``, ``token_ids``) with the bytes the ids stand for in ``decoded``.
 
-    Null ``token_ids`` give no bytes. An id outside the vocabulary raises ``KeyError``.
+    Null ``token_ids`` give no bytes. An id outside the vocabulary raises an error.
     """
-    tokens: dict[int, bytes] = {}
-
-    def decode(ids: list, id_lists: list) -> list:
-        if not tokens:
-            tokens.update((rank, token) for token, rank in ranks.items())
-        return [ids, id_lists, [b"".join(map(tokens.__getitem__, x or ())) for x in id_lists]]
-
-    return map_columns(encoded.select("doc_id", "token_ids"), "doc_id long, token_ids array<int>, decoded binary", decode)
+    vocabulary: list[pa.Array] = []
+
+    def decode(ids: list, id_lists: pa.ListArray) -> list:
+        if not vocabulary:
+            tokens = {rank: token for token, rank in ranks.items()}
+            vocabulary.append(pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary()))
+        taken = vocabulary[0].take(id_lists.flatten())
+        if taken.null_count:
+            raise ValueError("a token id is outside the vocabulary")
+        # The bytes of all tokens stand one after another, so a text is what lies between two of their bounds.
+        bounds = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset:taken.offset + len(taken) + 1] if len(taken) else np.zeros(1, np.int64)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(id_lists), 0).to_pylist()])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds[ends].tobytes()), taken.buffers()[2]])
+        return [ids, id_lists, texts.cast(pa.binary())]
+
+    return map_columns(encoded.select("doc_id", "token_ids"), "doc_id long, token_ids array<int>, decoded binary", decode,
+                       arrays=("token_ids",))

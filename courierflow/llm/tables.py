@@ -21,9 +21,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def map_columns(df: DataFrame, schema: str, function: Callable[..., list[list]], *, chars: int = 4_000_000) -> DataFrame:
+def map_columns(df: DataFrame, schema: str, function: Callable[..., list[list]], *, chars: int = 4_000_000,
+                arrays: tuple[str, ...] = ()) -> DataFrame:
     """Run ``function(*columns)``, Python lists in and lists or arrays out, over slices of at most ``chars`` of text.
 
+    Columns named in ``arrays`` are handed over as the Arrow arrays they are, which spares long lists the conversion.
+
     A slice ends once its texts and binaries add up to ``chars`` characters, so a batch of very
     long texts doesn't multiply a worker's memory.
     """
@@ -35,7 +38,8 @@ def map_columns(df: DataFrame, schema: str, function: Callable[..., list[list]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, chars):
-                out = function(*(column.to_pylist() for column in part.columns))
+                out = function(*(column if name in arrays else column.to_pylist()
+                                 for name, column in zip(part.schema.names, part.columns)))
                 yield pa.RecordBatch.from_arrays(
                     [values if isinstance(values, pa.Array) else pa.array(values, field.type)
                      for values, field in zip(out, target, strict=True)], schema=target)

@@ -6,7 +6,7 @@ A stage can also be run alone: ``function(spark, docs, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierflow.llm import byte_bpe, mixing, quality_rules, simhash, substring_dedup
@@ -22,9 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
+    """Keeps the document with the smallest id of each near-duplicate group.
+
+    One row stays for each id, so a document that was delivered twice goes on once. Should its texts differ, the longest stays.
+    """
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*(docs[f"`{c}`"] for c in docs.columns))
+    deliveries = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
+    return (docs.join(first, "doc_id", "left_semi").select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+                                                           F.row_number().over(deliveries).alias("delivery"))
+            .where("delivery = 1").select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

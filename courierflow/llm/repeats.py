@@ -152,19 +152,26 @@ class Found:
 
 
 def compare(table: pa.Table, hashes: Hashes, spare_first: bool) -> Found:
-    """Compares all passages of the blocks in ``table``. ``spare_first``: the earliest isn't a repeat."""
+    """Compares all passages of the blocks in ``table``. ``spare_first``: the earliest isn't a repeat.
+
+    A document that was delivered twice doesn't repeat itself: the same start in the same ``doc_id`` is one place.
+    """
     batch = table.combine_chunks().to_batches()[0]
     passage, counts = hashes(batch)
     block = np.repeat(np.arange(len(counts)), counts)
     doc = batch["doc_id"].to_numpy()[block]
     start = batch["start"].to_numpy()[block] + np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
     order = np.lexsort((start, doc, passage))
-    same = passage[order[1:]] == passage[order[:-1]]
-    again, earliest = np.zeros(len(order), dtype=bool), np.ones(len(order), dtype=bool)
-    again[order[1:]] = same
-    earliest[order[1:]] = ~same
-    if not spare_first:
-        again[order[:-1]] |= same
+    one, next_ = order[:-1], order[1:]
+    kind, place = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)  # where a new one begins
+    kind[1:] = passage[next_] != passage[one]
+    place[1:] = kind[1:] | (doc[next_] != doc[one]) | (start[next_] != start[one])
+    number, begins = np.cumsum(place), np.flatnonzero(kind)
+    sizes = np.diff(np.append(begins, len(order)))
+    again, earliest = np.zeros(len(order), dtype=bool), np.zeros(len(order), dtype=bool)
+    last = number if spare_first else np.repeat(number[begins + sizes - 1], sizes)
+    again[order] = last > np.repeat(number[begins], sizes)
+    earliest[order] = kind
     return Found(doc, start, block, passage, again, earliest)
 
 
@@ -188,8 +195,8 @@ def crowded_spans(dealt: DataFrame, kind: Passages, hashes: Hashes, *, spare_fir
 
     rows = dealt.mapInArrow(combine, "doc_id long, start int, stop int, passage long")
     place = F.struct("doc_id", "start")
-    known = (rows.where("passage is not null").groupBy("passage").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
-             .where("n > 1"))
+    known = (rows.where("passage is not null").groupBy("passage").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+             .where("earliest <> latest"))
     again = rows.join(known, "passage")
     if spare_first:
         again = again.where(place != F.col("earliest"))

@@ -56,7 +56,7 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``kept`` holds the remaining words, joined by single spaces; a text that loses nothing stays as
     it is, white space included. Earlier means a smaller ``doc_id``, or an earlier word of the same document.
     Passages are judged on the whole input, not on what is left of it. A null text has no words.
-    ``doc_id`` must not repeat.
+    Repeated rows stay repeated and count as one document; rows with the same ``doc_id`` must have the same text.
     """
     docs = packed(docs, list(keep))
 

@@ -175,7 +175,7 @@ def as_batch(found: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
 
 def spans(group: dict[tuple[int, bytes], list[tuple[int, int]]]) -> Iterator[tuple[int, int, int]]:
     """Spans for an anchor's texts: all of those that occur twice, and of others what they share."""
-    alone = [len(places) == 1 for places in group.values()]
+    alone = [len(set(places)) == 1 for places in group.values()]
     if len(group) > 1 and any(alone):
         shared = reaches([text[:at][::-1] for at, text in group], [text[at:] for at, text in group])
     else:
@@ -193,7 +193,8 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Every byte goes that lies in a ``WINDOW``-byte string which also starts anywhere else, in
     another document or in the same one; no copy is spared. Strings are judged on the whole input.
-    ``n_spans`` counts removed runs. A null text has no bytes. ``doc_id`` must not repeat.
+    ``n_spans`` counts removed runs. A null text has no bytes. Repeated rows stay
+    repeated and count as one document; rows with the same ``doc_id`` must have the same text.
     """
     docs = packed(docs, [])
     dealt = blocks(docs, BYTES, "struct<at: int, text: binary>", anchored_texts)

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from courierflow.llm import repeats, simhash, substring_dedup, suffix_dedup
 from courierflow.llm.components import connected_components
 from tests.llm.conftest import by_id
@@ -41,6 +42,23 @@ def test_repeated_strings(documents, monkeypatch, crowded):
         assert (found[k].n_removed, found[k].n_spans) == (gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+@pytest.mark.parametrize("crowded", [50_000, 3])
+@pytest.mark.parametrize("job", [substring_dedup.without_repeats, suffix_dedup.without_repeated_strings])
+def test_rows_delivered_twice_are_one_document(documents, monkeypatch, crowded, job):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    docs = documents(corpus())
+    once, twice = (sorted((r.doc_id, r.n_removed, r.kept) for r in job(d).collect()) for d in (docs, docs.union(docs)))
+    assert twice == [row for row in once for _ in range(2)]
+
+
+def test_pipeline_keeps_a_document_that_was_delivered_twice(spark, documents):
+    docs = documents([" ".join(f"w{k}x{i}" for i in range(60)) for k in range(5)])
+    result = docs.union(docs.where("doc_id < 3"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        result = stage(spark, result, "")
+    assert sorted(result.collect()) == sorted(docs.collect())
+
+
 @pytest.mark.parametrize("shallow", [0, 8, 64])
 def test_suffix_order(shallow):
     strings = [(t or "").encode()[k:] for t in corpus(3) for k in (0, 5)] * 2

@@ -1,6 +1,7 @@
 """Operators that treat each text on its own, against plain versions of the same rules."""
 
 import os
+import random
 
 import pytest
 import tiktoken
@@ -88,3 +89,20 @@ def test_page_text(spark):
             (4, "http://h/5", page.format("<article></article>"))]
     found = by_id(page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
     assert [found[k].text for k in range(5)] == ["A & B onetwo three", "the words of this page are its own", "", "plain text only", ""]
+
+
+def test_pages_without_article_keep_text_that_shares_phrases(spark):
+    # Made-up pages of one host: their paragraphs are put together from the same few phrases.
+    rng = random.Random(5)
+    phrases = [" ".join(f"{p}{i}" for i in range(7)) for p in "abcdefgh"]
+    menu = "<ul><li>Home<li>About us<li>Contact<li>Log in</ul>"
+    notice = "<div>all prices on this site include the value added tax</div>"
+    rows, texts = [], []
+    for k in range(300):
+        paragraphs = [f"Part {k}", *(" ".join([*rng.sample(phrases, 3), f"own{k}x{j}", *rng.sample(phrases, 2)]) for j in range(4)), f"end {k}"]
+        wrapped = f"<p>{'</p><p>'.join(paragraphs)}</p>"
+        # On every third page the notice stands within a longer block, which stays.
+        rows.append((k, f"http://h/{k}", menu + wrapped + (notice if k % 3 else notice.replace("<div>", f"<div>news{k} "))))
+        texts.append(" ".join(paragraphs) + ("" if k % 3 else f" news{k} all prices on this site include the value added tax"))
+    found = by_id(page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert [found[k].text for k in range(300)] == texts

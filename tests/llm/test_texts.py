@@ -9,6 +9,7 @@ import tiktoken
 from courierflow.llm import byte_bpe, licenses, page_text, quality_rules
 from courierflow.llm.queries import tokenizer_ranks
 from tests.llm.conftest import by_id
+from tests.llm.notices import NOTICES
 from tests.llm.texts import corpus
 
 ODD = ["it's 'll ²³ ½ x\x1cy\x85z", "　  a", "ª𝔘 Ⅷ", "á b\n\n\n c", "<|endoftext|>", "😀😀" * 50, "\xa0\xa0x", "z" * 5000]
@@ -80,6 +81,13 @@ def test_license_statements(documents):
     assert found[5].score == 1 and found[4].score == 0.5 and found[1].score == 0
 
 
+@pytest.mark.parametrize("label, mandatory, notice", NOTICES)
+def test_published_notices(label, mandatory, notice):
+    assert label in licenses.scan(f"x {notice} y")[3]
+    assert notice.count(mandatory) == 1
+    assert label not in licenses.scan(notice.replace(mandatory, "changed"))[3]
+
+
 def test_page_text(spark):
     page = "<html><head><title>T</title></head><nav>menu a b</nav>{}<footer>f</footer></html>"
     notice = "<div>this notice stands on every single page</div>"

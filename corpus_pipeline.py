@@ -25,12 +25,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keeps the document with the smallest id of each near-duplicate group.
 
     One row stays for each id, so a document that was delivered twice goes on once. Should its texts differ, the longest stays.
+    Documents with a null id all stay.
     """
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    first = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id")
     deliveries = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
     return (docs.join(first, "doc_id", "left_semi").select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
                                                            F.row_number().over(deliveries).alias("delivery"))
-            .where("delivery = 1").select("row.*"))
+            .where("delivery = 1").select("row.*").union(docs.where("doc_id is null")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

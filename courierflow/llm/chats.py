@@ -34,7 +34,7 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Of equal conversations the one with the
     smallest ``conv_id`` stays. Repeated rows count once. Turns without a number come last; turns
     with the same number are ordered by role and text. A null role is rendered as ``unknown``, a
-    null text as an empty one.
+    null text as an empty one. Turns with a null ``conv_id`` make up one conversation.
     """
     numbered = numbered_turns(turns)
     last = F.struct("place", "beginning")
@@ -43,6 +43,6 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
     begun = numbered.withColumn("more", F.lead("place").over(Window.partitionBy("conv_id").orderBy("place"))).where("more is not null")
     longest = distinct.join(begun.select(last.alias("key")).distinct(), last == F.col("key"), "left_anti")
     line = F.concat(F.lit(OPEN), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(CLOSE + "\n"))
-    return (numbered.join(longest.select("conv_id"), "conv_id", "left_semi")
+    return (numbered.join(longest.select(F.col("conv_id").alias("kept_id")), F.col("conv_id").eqNullSafe(F.col("kept_id")), "left_semi")
             .groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
             .select("conv_id", "n_turns", F.array_join("lines.line", "").alias("text")))

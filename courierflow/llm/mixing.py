@@ -87,9 +87,11 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The rows of ``docs`` that the mix takes, a row for each time that it takes one.
 
     Only whole documents go on: the one being sent as the budget ends counts if at least half of it
-    was taken. ``doc_id`` must not repeat. Columns stay as they are.
+    was taken. ``doc_id`` must not repeat. Columns stay as they are. Documents with a null ``doc_id``
+    can't be queued: each is taken once, besides the mix.
     """
-    taken = mix(sized(docs), seed).select(F.col("doc_id").alias("taken_id"), F.when(
+    taken = mix(sized(docs.where("doc_id is not null")), seed).select(F.col("doc_id").alias("taken_id"), F.when(
         F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int").alias("times")).where("times > 0")
     copies = taken.select("taken_id", F.explode(F.sequence(F.lit(1), "times")).alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["taken_id"]).select(*(docs[f"`{c}`"] for c in docs.columns))
+    return (docs.join(copies, docs["doc_id"] == copies["taken_id"]).select(*(docs[f"`{c}`"] for c in docs.columns))
+            .union(docs.where("doc_id is null")))

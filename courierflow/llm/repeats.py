@@ -109,8 +109,9 @@ def blocks(docs: DataFrame, kind: Passages, block_type: str, build: Callable[[An
 
     Columns: ``deal``, ``anchor``, ``crowded``, ``doc_id``, ``start`` (of the first passage) and
     ``block``, made by ``build`` from the anchors with the given indexes. Rows are partitioned by
-    ``deal``: those of an anchor come together unless it's crowded.
+    ``deal``: those of an anchor come together unless it's crowded. Documents without an id have none.
     """
+    docs = docs.where("doc_id is not null")
 
     def cut(ids: list, texts: list, rest: list, shared: list, crowded: list) -> list:
         a = anchors(encoded(texts), kind)
@@ -224,9 +225,10 @@ def gathered(batches: Iterator[pa.RecordBatch], wanted: Callable[[pa.RecordBatch
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document of ``packed``, with the lists ``starts`` and ``stops`` of its spans."""
+    """Every document of ``packed``, with the lists ``starts`` and ``stops`` of its spans (null without any)."""
     lists = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return docs.join(lists.hint("merge"), "doc_id", "left")
+    found = docs.where("doc_id is not null").join(lists.hint("merge"), "doc_id", "left")
+    return found.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
 
 
 def covered(length: int, starts: list[int] | None, stops: list[int] | None) -> np.ndarray:

@@ -57,6 +57,7 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     it is, white space included. Earlier means a smaller ``doc_id``, or an earlier word of the same document.
     Passages are judged on the whole input, not on what is left of it. A null text has no words.
     Repeated rows stay repeated and count as one document; rows with the same ``doc_id`` must have the same text.
+    Documents with a null ``doc_id`` have no place in that order: they stay whole and aren't compared with others.
     """
     docs = packed(docs, list(keep))
 

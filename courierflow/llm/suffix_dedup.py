@@ -195,6 +195,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     another document or in the same one; no copy is spared. Strings are judged on the whole input.
     ``n_spans`` counts removed runs. A null text has no bytes. Repeated rows stay
     repeated and count as one document; rows with the same ``doc_id`` must have the same text.
+    Documents with a null ``doc_id`` stay whole and aren't compared with others.
     """
     docs = packed(docs, [])
     dealt = blocks(docs, BYTES, "struct<at: int, text: binary>", anchored_texts)

@@ -36,6 +36,13 @@ def test_longest_conversations(spark):
     assert found[6].text.index("hi") < found[6].text.index("last") and found[4].text == "<|im_start|>unknown\n<|im_end|>\n"
 
 
+def test_turns_without_conversation_id_stay(spark):
+    # Made-up turns: conversation 1 is the beginning of the one without an id.
+    turns = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (2, 0, "user", "bye")]
+    found = by_id(chats.longest_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")), "conv_id")
+    assert {k: r.n_turns for k, r in found.items()} == {None: 2, 2: 1}
+
+
 @pytest.mark.parametrize("shard", [100_000, 150])
 def test_nearest_vectors(spark, monkeypatch, shard):
     monkeypatch.setattr(nearest, "SHARD", shard)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from courierflow.llm import repeats, simhash, substring_dedup, suffix_dedup
@@ -59,6 +60,18 @@ def test_pipeline_keeps_a_document_that_was_delivered_twice(spark, documents):
     assert sorted(result.collect()) == sorted(docs.collect())
 
 
+@pytest.mark.parametrize("job", [substring_dedup.deduplicated, suffix_dedup.without_repeated_strings, corpus_pipeline.drop_near_duplicates,
+                                 corpus_pipeline.mix_sources])
+def test_documents_without_id_stay_whole(spark, documents, job):
+    docs = documents([" ".join(f"w{k}x{i}" for i in range(60)) for k in range(5)])
+    nameless = docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long"))
+    run = (lambda d: job(spark, d, "")) if job.__module__ == "corpus_pipeline" else job
+    text = lambda r: r.text if "text" in r else bytes(r.kept).decode()
+    found = run(docs.union(nameless).union(nameless)).collect()
+    assert sorted(text(r) for r in found if r.doc_id is None) == sorted(2 * [r.text for r in nameless.collect()])
+    assert sorted((r.doc_id, text(r)) for r in found if r.doc_id is not None) == sorted((r.doc_id, text(r)) for r in run(docs).collect())
+
+
 @pytest.mark.parametrize("shallow", [0, 8, 64])
 def test_suffix_order(shallow):
     strings = [(t or "").encode()[k:] for t in corpus(3) for k in (0, 5)] * 2

@@ -1,10 +1,8 @@
 """Removes passages that an earlier document, or an earlier place of the same one, already holds.
 
-Documents are factored against the rest of the corpus. Its reference blocks are indexed by anchors
-(see ``repeats``), every block of every document among them. Where a document holds an indexed
-anchor, the factor around it is stretched over all passages of ``WINDOW`` words that the reference
-holds earlier, and its two boundaries are settled passage by passage. Factors shorter than a
-passage aren't duplicates; longer ones are cut out.
+Every passage of ``WINDOW`` words around a repeated anchor (see ``repeats``) is named by a 64-bit
+hash, and passages with equal hashes are taken as equal. The earliest of them stays. The words that
+the others cover are cut out, so a longer repeat goes as a whole, from its first passage to its last.
 """
 
 from __future__ import annotations

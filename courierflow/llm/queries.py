@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.llm import (byte_bpe, chats, licenses, mixing, nearest, page_text, quality_rules, simhash, substring_dedup,
-                             suffix_dedup)
+from courierflow.llm import (byte_bpe, chats, context_trees, filter_audit, licenses, mixing, nearest, page_text, phrases, quality_rules,
+                             simhash, substring_dedup, suffix_dedup)
 from courierflow.llm.tables import WHITE_SPACE, read
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products for every fiftieth vector."""
     vectors = nearest.scaled(read(spark, tables_dir, "embeddings"), "embedding")
     return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable a language model finds every document. A seventh of them is held out from its training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return context_trees.scored(read(spark, tables_dir, "documents"), held_out)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order."""
+    return filter_audit.audit(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from courierflow.llm.tables import slices
 
 #: Bytes of text in a pack, as far as single texts allow.
-PACK = 8_000_000
+PACK = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,11 +78,11 @@ def in_packs(df: DataFrame, schema: str, build: Callable[[pa.Table], dict], *, s
         waiting, held = [], 0
         for batch in batches:
             for part in slices(batch, size):
-                waiting.append(part)
-                held += part.nbytes
-                if held >= size:
+                if waiting and held + part.nbytes > size:
                     yield row(waiting)
                     waiting, held = [], 0
+                waiting.append(part)
+                held += part.nbytes
         if waiting:
             yield row(waiting)
 
@@ -98,3 +98,22 @@ def entries(packs: DataFrame, *lists: str) -> DataFrame:
     """The dictionaries of ``packs``, a row for each entry: ``pack``, its place ``at``, and an element of each list."""
     zipped = F.arrays_zip(*lists)
     return packs.select("pack", F.posexplode(zipped).alias("at", "entry")).select("pack", "at", "entry.*")
+
+
+def gathered(batches: Iterator[pa.RecordBatch], whole: str, size: int = 16_000_000) -> Iterator[pa.Table]:
+    """Tables of some ``size`` bytes from rows sorted by ``whole``; rows that are equal in it stay together."""
+    waiting: list[pa.RecordBatch] = []
+    held = 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            table = pa.Table.from_batches(waiting)
+            values = table[whole].to_numpy()
+            end = int(np.searchsorted(values, values[-1]))
+            if end:
+                yield table.slice(0, end)
+                waiting = table.slice(end).to_batches()
+                held = sum(b.nbytes for b in waiting)
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

@@ -7,7 +7,11 @@ columns, bins, grid points or groups, never by the number of rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,29 +135,69 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
+class PairMoments:
+    """Counts, means and centred sums of all column pairs, each over the rows that have both values."""
+
+    FIELDS = ("n", "mean", "sxx", "sxy")  # mean[i, j] and sxx[i, j] are of column i where j has a value too
+
+    def __init__(self, n: np.ndarray, mean: np.ndarray, sxx: np.ndarray, sxy: np.ndarray):
+        self.n, self.mean, self.sxx, self.sxy = n, mean, sxx, sxy
+
+    @staticmethod
+    def of(values: np.ndarray) -> PairMoments:
+        """From rows of columns; NaN marks a missing value."""
+        there = ~np.isnan(values)
+        first = values[there.argmax(axis=0), np.arange(values.shape[1])]
+        shift = np.where(np.isnan(first), 0, first)  # a value of the column, so that a constant one has sums of exactly 0
+        x, m = np.where(there, values - shift, 0), there.astype(float)
+        n, sums = m.T @ m, x.T @ m
+        mean = sums / np.maximum(n, 1)
+        return PairMoments(n, mean + shift[:, None], (x * x).T @ m - mean * sums, x.T @ x - mean * sums.T)
+
+    def __add__(self, other: PairMoments) -> PairMoments:
+        n = self.n + other.n
+        share, apart = other.n / np.maximum(n, 1), other.mean - self.mean
+        weight = self.n * share
+        return PairMoments(n, self.mean + apart * share, self.sxx + other.sxx + apart * apart * weight,
+                           self.sxy + other.sxy + apart * apart.T * weight)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair; NULL below two pairs or for a constant side.
 
-    All pairs are columns of one aggregate, so a row is read once and nothing but sums leaves a task.
+    A few matrix products over each Arrow batch give the sums of all pairs at once. Every task adds up its batches,
+    some tasks add up those, and the driver gets a few small matrices.
     """
-    spark = df.sparkSession
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    x = [F.col(c).cast("double") for c in columns]
-    sums = df.agg(*(F.struct(F.regr_sxy(x[j], x[i]), F.regr_sxx(x[j], x[i]), F.regr_syy(x[j], x[i])).alias(f"pair_{k}")
-                    for k, (i, j) in enumerate(pairs))).collect()[0]
+    k = len(columns)
+
+    def packed(total: PairMoments | None) -> Iterator[pa.RecordBatch]:
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([getattr(total, f).ravel()]) for f in PairMoments.FIELDS], names=PairMoments.FIELDS)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (PairMoments.of(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in b.columns], axis=1)) for b in batches if len(b))
+        yield from packed(total_of(parts))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed(total_of(PairMoments(*(np.reshape(x, (k, k)) for x in row.values())) for b in batches for row in b.to_pylist()))
+
+    schema = ", ".join(f"{f} array<double>" for f in PairMoments.FIELDS)
+    sums = df.select(*(F.col(c).cast("double") for c in columns)).mapInArrow(summed, schema)
+    rows = sums.repartition(8).mapInArrow(merged, schema).collect()
+    total = total_of(PairMoments(*(np.reshape(x, (k, k)) for x in row)) for row in rows)
     data = []
-    for k, (i, j) in enumerate(pairs):
-        sxy, sxx, syy = sums[k]
-        if sxy is None or not sxx or not syy:
-            r = None
-        elif i == j:
-            r = 1.0
-        else:
-            r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
+    for i, j in product(range(k), repeat=2):
+        r = None
+        if total is not None and total.n[i, j] > 1 and total.sxx[i, j] > 0 and total.sxx[j, i] > 0:
+            r = 1.0 if i == j else max(-1.0, min(1.0, float(total.sxy[i, j] / math.sqrt(total.sxx[i, j] * total.sxx[j, i]))))
         data.append((columns[i], columns[j], r))
-        if i != j:
-            data.append((columns[j], columns[i], r))
-    return spark.createDataFrame(data, "column_a string, column_b string, r double")
+    return df.sparkSession.createDataFrame(data, "column_a string, column_b string, r double")
+
+
+def total_of(parts: Iterable[PairMoments]) -> PairMoments | None:
+    parts = iter(parts)
+    first = next(parts, None)
+    return None if first is None else sum(parts, first)
 
 
 def entity_volume_summary(df: DataFrame, key: str, id_col: str = "delivery_id") -> DataFrame:

@@ -9,6 +9,7 @@ interaction columns. Lineage is cut at the statistic barriers so plans stay smal
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from courierflow.operators.impute import (
     hierarchical_median_impute,
 )
 from courierflow.operators.lineage import cut_lineage
+from courierflow.operators.preparation import Preparation
 from courierflow.operators.temporal import calendar_features, cyclical_encoding
 from courierflow.operators.windows import rolling_load_features
 from courierflow.plans.timeseries import burst_columns, lag_columns, velocity_columns
@@ -46,22 +48,24 @@ IDENTIFIERS = ["market_id", "store_id", "store_primary_category", "order_protoco
 TIMESTAMPS = ["created_at", "actual_delivery_time"]
 
 
-def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = True) -> DataFrame:
+def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = True, steps: dict[str, DataFrame] | None = None) -> DataFrame:
     """Raw deliveries (repeated rows once) to the processed table of cleaned rows and derived features.
 
     ``shift_lags`` chooses true time lags for the lag, burst and velocity features; by default
     the lags are the telemetry of the same market and time (the lag acts only as a tolerance).
     ``drop_outliers`` removes extreme durations and item counts; models keep them, to score every delivery.
+    ``steps`` takes up the tables that ``Preparation.fit`` needs.
     """
+    steps = {} if steps is None else steps
     df = distinct_deliveries(raw)
     df = df.withColumn("_local", local_time("created_at"))
     df = cyclical_encoding(calendar_features(df, "_local")).drop("_local")
     df = df.withColumnsRenamed(ESTIMATE_RENAMES)
-    df = drop_missing(df)
+    df = steps["before_modes"] = drop_missing(df)
     df = group_modes_impute(df, ["market_id", "store_primary_category"], "store_id", "unknown")
     df = cut_lineage(constant_impute(df, "order_protocol", "unknown"))
     # Estimates and clipped counters share the store -> market -> global fallback: one pass fills all five.
-    df = flag_and_clip_telemetry(df, COUNTERS, "load_telemetry_missing")
+    df = steps["before_medians"] = flag_and_clip_telemetry(df, COUNTERS, "load_telemetry_missing")
     df = cut_lineage(hierarchical_median_impute(df, list(ESTIMATE_RENAMES.values()) + COUNTERS, ["store_id", "market_id"]))
     df = duration_target(df, out=TARGET)
     if drop_outliers:
@@ -75,12 +79,12 @@ def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = T
     df = fixed_bins(df, "order_total_items", "order_total_items_bucket")
     df = quantile_bins(df, {"order_subtotal": "order_subtotal_bucket",
                             "order_num_distinct_items": "order_distinct_items_bucket"}, 4)
-    df = cut_lineage(df)
+    df = steps["orders"] = cut_lineage(df)
     if drop_outliers:
         df, _ = iqr_filter(df, "order_total_items", 15.0)
     df = store_features(df)
     df = load_ratios(df)
-    df = cut_lineage(df)
+    df = steps["stores"] = cut_lineage(df)
     df = rolling_load_features(df)
     df = lag_columns(df, shift=shift_lags)
     df = burst_columns(df, lag_prefix="_lag")
@@ -90,18 +94,33 @@ def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = T
     return cut_lineage(df)
 
 
+def order_time_features(raw: DataFrame) -> DataFrame:
+    """What is known of every delivery when it is ordered: its own row, and earlier orders of its market.
+
+    Nothing is learned from the whole table, so later orders change no feature of an earlier one, and no feature
+    comes from a delivery time. Missing values stay missing. Only deliveries with a duration are returned, but all
+    of them count as earlier orders.
+    """
+    df = distinct_deliveries(raw).where(F.col("created_at").isNotNull()).withColumn("_local", local_time("created_at"))
+    df = cyclical_encoding(calendar_features(df, "_local")).drop("_local")
+    df = flag_and_clip_telemetry(df.withColumnsRenamed(ESTIMATE_RENAMES), COUNTERS, "load_telemetry_missing")
+    df = df.withColumns({c: clip_lower(c).cast("int") for c in ["subtotal", "min_item_price", "max_item_price"]})
+    df = fixed_bins(item_metrics(df.withColumnsRenamed(ORDER_RENAMES)), "order_total_items", "order_total_items_bucket")
+    df = df.withColumns({"market_code": F.col("market_id").try_cast("int"), "protocol_code": F.col("order_protocol").try_cast("int")})
+    df = rolling_load_features(cut_lineage(load_ratios(df)))
+    df = lag_columns(df, shift=True)
+    df = velocity_columns(burst_columns(df, lag_prefix="_lag"), lag_prefix="_lag")
+    return duration_target(drop_missing(df), out=TARGET)
+
+
 def feature_matrices(processed: DataFrame, smoothing: float = 10.0, folds: int = 5, seed: int = 42) -> DataFrame:
     """Split by time (0.70 / 0.85), encode the four categories and add the interactions.
 
     Training rows get out-of-fold (unsmoothed) encodings, later rows the smoothed training fit.
     Returns one table with a ``split`` column.
     """
-    cuts = time_cuts(processed, "created_at", (0.70, 0.85))
-    df = processed.withColumn("split", split_by_cuts("created_at", cuts))
-    train = df.where(F.col("split") == "train").withColumn("_fold", fold_of("delivery_id", folds, seed))
-    # Durations of days would move the mean of a small store by hours, so encodings count them as the longest usual one.
-    longest = iqr_bounds(train, TARGET, 3.0).upper
-    train = train.withColumn("_duration", F.least(TARGET, F.lit(longest)))
+    df = split_by_time(processed)
+    train = encoder_rows(df).withColumn("_fold", fold_of("delivery_id", folds, seed))
     enc = target_encode_fit(train, ENCODED_FEATURES, "_duration", smoothing)
     train_enc = target_encode_oof(train, ENCODED_FEATURES, "_duration", "_fold").drop("_fold", "_duration")
     later = enc.transform(df.where(F.col("split") != "train"))
@@ -110,6 +129,47 @@ def feature_matrices(processed: DataFrame, smoothing: float = 10.0, folds: int =
     return cut_lineage(out)
 
 
+def split_by_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("split", split_by_cuts("created_at", time_cuts(df, "created_at", (0.70, 0.85))))
+
+
+def encoder_rows(df: DataFrame) -> DataFrame:
+    """Training rows with the ``_duration`` that encodings learn.
+
+    Durations of days would move the mean of a small store by hours, so they count as the longest usual one.
+    """
+    train = df.where(F.col("split") == "train")
+    return train.withColumn("_duration", F.least(TARGET, F.lit(iqr_bounds(train, TARGET, 3.0).upper)))
+
+
+def fit_preparation(raw: DataFrame, smoothing: float = 10.0) -> Preparation:
+    """Modes, medians, bin edges and encodings that ``preprocess`` and ``feature_matrices`` find in the order history."""
+    steps: dict[str, DataFrame] = {}
+    processed = preprocess(raw, steps=steps)
+    encoding = target_encode_fit(encoder_rows(split_by_time(processed)), ENCODED_FEATURES, "_duration", smoothing)
+    return Preparation.fit(steps, encoding, list(ESTIMATE_RENAMES.values()) + COUNTERS, {
+        "order_subtotal_bucket": ("orders", "order_subtotal"), "order_distinct_items_bucket": ("orders", "order_num_distinct_items"),
+        "bucket_distance": ("stores", "time_estimated_store_to_consumer_driving_duration"), "bucket_dashers": ("stores", "total_onshift_dashers")})
+
+
+def prepare_incoming(orders: DataFrame, kept: Preparation) -> DataFrame:
+    """New orders with the columns of ``feature_matrices``, each prepared by itself with values ``kept`` from the history.
+
+    Trailing market features are those of an order that is the first of its market, so no order depends on others of its batch.
+    """
+    df = orders.where(F.col("created_at").isNotNull()).withColumn("_local", local_time("created_at"))
+    df = cyclical_encoding(calendar_features(df, "_local")).drop("_local").withColumnsRenamed(ESTIMATE_RENAMES)
+    df = kept.fill(flag_and_clip_telemetry(constant_impute(df, "order_protocol", "unknown"), COUNTERS, "load_telemetry_missing"))
+    df = df.withColumns({c: clip_lower(c).cast("int") for c in ["subtotal", "min_item_price", "max_item_price"]})
+    df = fixed_bins(item_metrics(df.withColumnsRenamed(ORDER_RENAMES)), "order_total_items", "order_total_items_bucket")
+    df = df.withColumn("order_high_value", F.coalesce((F.col("order_subtotal") > F.col("_median_subtotal")).cast("int"), F.lit(0)))
+    df = kept.bin(load_ratios(df.drop("_median_subtotal")))
+    alone = cut_lineage(df.withColumn("_market", F.col("market_id")).withColumn("market_id", F.col("delivery_id").cast("string")))
+    alone = lag_columns(rolling_load_features(alone))
+    df = velocity_columns(burst_columns(alone, lag_prefix="_lag"), lag_prefix="_lag").withColumn("market_id", F.col("_market")).drop("_market")
+    return interaction_features(kept.encode(df))
+
+
 def model_inputs(df: DataFrame) -> list[str]:
     """Numeric columns other than identifiers, timestamps, the target and the split label."""
     skip = set(IDENTIFIERS + TIMESTAMPS + [TARGET, "delivery_id", "split", "fold", "dataset_split"])
@@ -119,11 +179,22 @@ def model_inputs(df: DataFrame) -> list[str]:
 
 def cached_features(spark: SparkSession, tables_dir: str, name: str = "feature_matrices") -> DataFrame:
     """Feature matrices of every delivery with a duration, built once per state of the deliveries table."""
-    key = tables_key(spark, tables_dir)
-    path = f"{work_dir(spark).rstrip('/')}/cache/{name}-{key}"
+    return stored_once(spark, tables_dir, name, lambda raw: feature_matrices(preprocess(raw, drop_outliers=False)))
+
+
+def cached_order_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``order_time_features`` with their ``split`` by time, built once per state of the deliveries table."""
+    def build(raw: DataFrame) -> DataFrame:
+        return split_by_time(cut_lineage(order_time_features(raw)))
+
+    return stored_once(spark, tables_dir, "order_time_features", build)
+
+
+def stored_once(spark: SparkSession, tables_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``build`` makes of the deliveries, written by split the first time that it's asked for."""
+    path = f"{work_dir(spark).rstrip('/')}/cache/{name}-{tables_key(spark, tables_dir)}"
     if not path_exists(spark, path + "/_SUCCESS"):
-        feats = feature_matrices(preprocess(read_deliveries(spark, tables_dir), drop_outliers=False))
-        write_parquet(feats, path, partition_by=["split"])
+        write_parquet(build(read_deliveries(spark, tables_dir)), path, partition_by=["split"])
     return spark.read.parquet(path)
 
 

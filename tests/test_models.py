@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from courierflow.operators.boosting import best_rounds
+from courierflow.operators.boosting import GbtSettings, best_rounds, fit_early_stopped, side_by_side
 from courierflow.plans import modeling
-from courierflow.plans.pipelines import TARGET, cached_features
+from courierflow.plans.pipelines import TARGET, cached_features, fit_preparation, order_time_features, prepare_incoming
+from courierflow.sources.ingest import parse_export
+from courierflow.sources.tables import read_deliveries, read_table
 from tests.helpers import tables_dir
 
 
@@ -19,8 +21,8 @@ def small_budget(spark):
 
 
 def test_patience_rule():
-    assert best_rounds([5, 4, 3, 3.5, 3.6, 3.7], patience=2) == 3
-    assert best_rounds([5, 4, 3, 2], patience=100) == 4
+    assert best_rounds([5, 4, 3, 3.5, 3.6, 3.7], patience=2) == (3, True)
+    assert best_rounds([5, 4, 3, 2], patience=100) == (4, False)
 
 
 def test_oof_laws_and_quality(spark, small_budget):
@@ -63,3 +65,67 @@ def test_persistence_and_scoring(spark, small_budget):
     mae = joined.agg(F.avg(F.abs(F.col(TARGET) - F.col("pred_seconds")))).collect()[0][0]
     base = feats.agg(F.avg(F.abs(F.col(TARGET) - F.lit(median)))).collect()[0][0]
     assert mae < base
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    """Made-up rows whose label two of three features explain in part."""
+    return spark.range(600).selectExpr("double(id % 7) a", "double(id % 11) b", "double(hash(id) % 5) c",
+                                       "double(3 * (id % 7) + pow(id % 11, 2) + hash(id, 1) % 40) y").persist()
+
+
+def test_training_stops_by_patience_and_keeps_the_best_rounds(made_up):
+    rows, later = made_up.where("a < 5"), made_up.where("a >= 5")
+    st = GbtSettings(leaves=4, max_rounds=40, patience=3, step_size=0.5)
+    stopped = fit_early_stopped(rows, later, ["a", "b", "c"], "y", st)
+    assert len(stopped.curve) < 40 and stopped.rounds == best_rounds(stopped.curve, 3)[0] == stopped.model.getNumTrees
+    exact = fit_early_stopped(rows, later, ["a", "b", "c"], "y", st.with_(max_rounds=stopped.rounds, patience=100))
+    as_rows = lambda m: [r.prediction for r in m.predict(made_up).orderBy("a", "b", "c", "y").collect()]
+    assert as_rows(stopped) == pytest.approx(as_rows(exact))
+
+
+def test_fits_side_by_side_equal_fits_one_by_one(spark, made_up):
+    st = GbtSettings(leaves=4, max_rounds=4)
+    fit = lambda k: lambda: fit_early_stopped(made_up.where(f"b <> {k}"), made_up.where(f"b = {k}"), ["a", "b", "c"], "y", st).curve
+    for together, alone in zip(side_by_side(spark, [fit(k) for k in range(4)]), [fit(k)() for k in range(4)], strict=True):
+        assert together == pytest.approx(alone)
+
+
+def test_later_orders_change_no_order_time_feature(spark):
+    raw = read_deliveries(spark, tables_dir("sf0.001"))
+    cut = F.lit("2025-02-20 00:00:00").cast("timestamp_ntz")
+    later = F.col("created_at") >= cut
+    changed = raw.withColumns({c: F.when(later, 2 * F.col(c) + 5).otherwise(F.col(c)).cast(raw.schema[c].dataType)
+                               for c in ("subtotal", "total_busy_dashers", "total_outstanding_orders", "estimated_order_place_duration")})
+    changed = changed.where(~later | (F.col("delivery_id") % 3 > 0))
+    known = lambda df: {r.delivery_id: r for r in order_time_features(df).where("created_at < '2025-02-20'").drop("actual_delivery_time").collect()}
+    before, after = known(raw), known(changed)
+    assert before and before == after
+
+
+def test_incoming_orders_are_prepared_one_by_one(spark, tmp_path):
+    td = tables_dir("sf0.001")
+    kept = fit_preparation(read_deliveries(spark, td))
+    kept.save(str(tmp_path))
+    kept = type(kept).load(spark, str(tmp_path))
+    lines = parse_export(read_table(spark, td, "delivery_export")).accepted.drop("actual_delivery_time")
+    everyone = {r.delivery_id: r for r in prepare_incoming(lines, kept).collect()}
+    assert set(everyone) == {r[0] for r in lines.where("created_at is not null").select("delivery_id").collect()}
+    some = {r.delivery_id: r for r in prepare_incoming(lines.where("delivery_id % 4 = 0"), kept).collect()}
+    assert some and all(everyone[k] == r for k, r in some.items())
+    stranger = prepare_incoming(lines.limit(1).withColumns({"store_id": F.lit("no such store"), "market_id": F.lit(None).cast("string")}), kept).first()
+    assert stranger.market_id == "unknown" and stranger.store_id_encoded == kept.constants["mean"]
+
+
+def test_backtest_knows_no_later_delivery(spark, small_budget, tmp_path):
+    td = tables_dir("sf0.001")
+    first = modeling.walk_forward_backtest_job(spark, td).collect()
+    week = sorted({r.week_start for r in first})[2]
+    raw = read_deliveries(spark, td)
+    # Durations of everything that arrives after the week began are made up anew.
+    slower = F.when(F.col("actual_delivery_time") >= F.lit(week), F.col("actual_delivery_time") + F.expr("interval 3 hours")).otherwise(F.col("actual_delivery_time"))
+    raw.withColumn("actual_delivery_time", slower).write.parquet(f"{tmp_path}/deliveries.parquet")
+    second = modeling.walk_forward_backtest_job(spark, str(tmp_path)).collect()
+    of_week = lambda rows: {r.delivery_id: (r.n_known, r.pred_seconds) for r in rows if r.week_start == week}
+    assert of_week(first).keys() <= of_week(second).keys()
+    assert all(of_week(second)[k] == pytest.approx(v) for k, v in of_week(first).items())

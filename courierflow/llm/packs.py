@@ -7,11 +7,12 @@ are joined with a table of words, and what is found comes back to the pack.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from courierflow.llm.tables import slices
 
 #: Bytes of text in a pack, as far as single texts allow.
 PACK = 4_000_000
+#: Bits for the place in a pack's dictionary, in the key of an entry.
+PLACE = 26
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -63,41 +66,47 @@ def one_list(values: pa.Array | np.ndarray) -> pa.Array:
 def in_packs(df: DataFrame, schema: str, build: Callable[[pa.Table], dict], *, size: int = PACK) -> DataFrame:
     """A row for about every ``size`` bytes of ``df``: ``pack``, a new id, and the columns that ``build`` returns.
 
-    The ids differ each time, so write the result before reading it twice.
+    The ids tell packs of one run apart, so write the result before reading it twice.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     target = to_arrow_schema(StructType.fromDDL(f"pack long, {schema}"))
 
-    def row(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        columns = build(pa.Table.from_batches(waiting).combine_chunks()) | {"pack": pa.array([uuid.uuid4().int >> 65])}
+    def row(waiting: list[pa.RecordBatch], ids: Iterator[int]) -> pa.RecordBatch:
+        columns = build(pa.Table.from_batches(waiting).combine_chunks()) | {"pack": pa.array([next(ids)])}
         return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in target], schema=target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = count(TaskContext.get().partitionId() << 16)
         waiting, held = [], 0
         for batch in batches:
             for part in slices(batch, size):
                 if waiting and held + part.nbytes > size:
-                    yield row(waiting)
+                    yield row(waiting, ids)
                     waiting, held = [], 0
                 waiting.append(part)
                 held += part.nbytes
         if waiting:
-            yield row(waiting)
+            yield row(waiting, ids)
 
     return df.mapInArrow(run, f"pack long, {schema}")
 
 
 def with_answers(packs: DataFrame, found: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``finish(pack, answers)`` for every pack with the rows of ``found`` that have its id."""
-    return packs.groupBy("pack").cogroup(found.withColumnRenamed("pack", "of").groupBy("of")).applyInArrow(finish, schema)
+    """``finish(pack, answers)`` for every pack with the rows of ``found`` whose ``key`` is that of one of its entries.
+
+    The answers have the entry's place ``at`` instead of its key.
+    """
+    answers = found.select(F.shiftright("key", PLACE).alias("of"), F.col("key").bitwiseAND((1 << PLACE) - 1).cast("int").alias("at"), *(
+        c for c in found.columns if c != "key"))
+    return packs.groupBy("pack").cogroup(answers.groupBy("of")).applyInArrow(finish, schema)
 
 
 def entries(packs: DataFrame, *lists: str) -> DataFrame:
-    """The dictionaries of ``packs``, a row for each entry: ``pack``, its place ``at``, and an element of each list."""
-    zipped = F.arrays_zip(*lists)
-    return packs.select("pack", F.posexplode(zipped).alias("at", "entry")).select("pack", "at", "entry.*")
+    """The dictionaries of ``packs``, a row for each entry: its ``key``, made of pack and place, and an element of each list."""
+    listed = packs.select("pack", F.posexplode(F.arrays_zip(*lists)).alias("at", "entry"))
+    return listed.select((F.shiftleft("pack", PLACE) + F.col("at")).alias("key"), "entry.*")
 
 
 def gathered(batches: Iterator[pa.RecordBatch], whole: str, size: int = 16_000_000) -> Iterator[pa.Table]:

@@ -58,7 +58,7 @@ def numbered(packs: DataFrame, frequent: DataFrame) -> DataFrame:
     """
     listed = entries(packs, "langs", "words", "counts")
     found = (listed.join(frequent, (F.col("langs") == F.col("lang")) & (F.col("words") == F.col("word")))
-             .select("pack", "at", "id", "lang_words"))
+             .select("key", "id", "lang_words"))
 
     def number(pack: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts, sizes = (pack[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "counts", "sizes"))

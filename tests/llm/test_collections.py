@@ -46,7 +46,7 @@ def test_turns_without_conversation_id_stay(spark):
 @pytest.mark.parametrize("shard", [100_000, 150])
 def test_nearest_vectors(spark, monkeypatch, shard):
     monkeypatch.setattr(nearest, "SHARD", shard)
-    monkeypatch.setattr(nearest, "BLOCK", 9)
+    monkeypatch.setattr(nearest, "SMALL_SHARD", shard)
     monkeypatch.setattr(nearest, "LEAF", 16)
     rng = np.random.default_rng(3)
     values = np.round(rng.normal(size=(400, 6)), 1)
@@ -60,3 +60,19 @@ def test_nearest_vectors(spark, monkeypatch, shard):
         best = [k for k in np.lexsort((np.arange(400), -scores)) if k != q][:5]
         want += [(q, rank + 1, k, scores[k]) for rank, k in enumerate(best)]
     assert sorted(map(tuple, found)) == want
+
+
+def test_nearest_vectors_of_odd_rows(spark, monkeypatch):
+    """Repeated rows count once, as many shards as the cluster has cores agree, and huge components don't overflow."""
+    monkeypatch.setattr(nearest, "SMALL_SHARD", 5)
+    rows = [(k, [float(k % 7), 1.0, -float(k % 3)]) for k in range(40)] + [(40, [1e18, 0.0, 0.0]), (41, [-1e18, 1e18, 3.0]), (42, []), (None, [9.0, 9.0, 9.0])]
+    vectors = nearest.scaled(spark.createDataFrame(rows, "vec_id long, v array<double>"), "v")
+    largest = 2**63 - 1
+    whole = {k: [max(-largest - 1, min(largest, int(256 * x))) for x in v] for k, v in rows if k is not None and v}
+    want = []
+    for q in range(0, 42, 10):
+        scores = {k: max(-largest - 1, min(largest, sum(a * b for a, b in zip(v, whole[q])))) for k, v in whole.items() if k != q}
+        want += [(q, rank + 1, k, scores[k]) for rank, k in enumerate(sorted(scores, key=lambda k: (-scores[k], k))[:5])]
+    for table in (vectors, vectors.union(vectors)):
+        assert sorted(map(tuple, nearest.top_products(table, table.where("vec_id % 10 = 0")).collect())) == want
+    assert nearest.top_products(vectors.limit(0), vectors.limit(0)).count() == 0

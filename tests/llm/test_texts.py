@@ -114,3 +114,30 @@ def test_pages_without_article_keep_text_that_shares_phrases(spark):
         texts.append(" ".join(paragraphs) + ("" if k % 3 else f" news{k} all prices on this site include the value added tax"))
     found = by_id(page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
     assert [found[k].text for k in range(300)] == texts
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div class="site-content has-sidebar"><article>own text</article></div>', "own text"),
+    ('<div class="hfeed site no-sidebar"><p>own text</div>', "own text"),
+    ('<div class="content-with-menu"><main class="main-content ad-free">own text</main></div>', "own text"),
+    ('<div id="page-widget"><div><article class="post category-social">own text</article></div></div>', "own text"),
+    ('<article>own text<article class="comment odd">nice</article> goes on</article><div class="related"><article>teaser</article></div>',
+     "own text goes on"),
+    ('<main>own text<div class="cookie-banner">accept</div><div id=comments><article class="comment">nice</article></div></main>', "own text"),
+    ('<article class="comment">nice</article><p>own text', "own text"),
+    ('<aside><article>teaser</article></aside><article>own <i class="share_count">7</i>text</article>', "own text"),
+])
+def test_names_of_elements(page, text):
+    own, loose = page_text.read_page(f"<body>{page}</body>")
+    assert (own if own is not None else " ".join(w for block in loose for w in block)) == text
+
+
+def test_repeated_and_nameless_pages(spark):
+    page = "<ul><li>Home of all our news</ul><p>{}</p>"
+    rows = [(k, f"http://h/{k}", page.format(f"the text of page {k}")) for k in range(3)]
+    table = spark.createDataFrame(rows + rows + [(None, "http://h/x", page.format("no id"))], "page_id long, url string, html string")
+    found = sorted((r.page_id is None, r.text) for r in page_text.main_text(table).collect())
+    assert found == [(False, f"the text of page {k}") for k in range(3) for _ in range(2)] + [(True, "Home of all our news no id")]
+    alone = page_text.main_text(spark.createDataFrame(2 * rows[:1], table.schema)).collect()
+    assert [r.text for r in alone] == 2 * ["Home of all our news the text of page 0"]
+    assert page_text.main_text(table.limit(0)).count() == 0

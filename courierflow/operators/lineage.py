@@ -9,6 +9,8 @@ survives executor loss, and later passes over it get column pruning and filter p
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +20,26 @@ def checkpoint_root(df: DataFrame) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a table under the checkpoint folder; raises when none is configured."""
+def write_cut(df: DataFrame) -> str:
     root = checkpoint_root(df)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{root.rstrip('/')}/courierflow-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a table under the checkpoint folder; raises when none is configured."""
+    return df.sparkSession.read.parquet(write_cut(df))
+
+
+@contextmanager
+def passing_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``cut_lineage(df)`` for use within the block only: its table is deleted when the block ends."""
+    spark, path = df.sparkSession, write_cut(df)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courierflow.operators.group_quantiles import group_quantiles
 from courierflow.operators.quantiles import exact_quantiles
 
 
@@ -115,9 +116,8 @@ def kernel_density(df: DataFrame, column: str | Column, points: int = 200, pad:
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, interpolated quartiles, IQR, whiskers at the furthest values within 1.5 IQR, outliers."""
     data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    q = data.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(group, "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"))
+    q = group_quantiles(data, [group], value, [0.25, 0.5, 0.75])
+    q = q.select(group, "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "median", "p75"))))
     q = q.withColumn("iqr", F.col("p75") - F.col("p25"))
     v = F.col(value).cast("double")
     # A value lies outside the whiskers exactly when it lies outside the fences, so one pass finds both.

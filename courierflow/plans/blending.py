@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.operators import stacking
+from courierflow.operators.group_quantiles import group_quantiles
 from courierflow.operators.lineage import cut_lineage
+from courierflow.operators.quantiles import exact_quantile
 from courierflow.operators.evaluate import residual_frame, running_sums, slice_errors
 from courierflow.plans.common import durations, local_hour, table
 from courierflow.session import new_run_dir
@@ -260,3 +262,23 @@ def align_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if "valid" in sets and "test" in sets and sets["valid"] != sets["test"]:
         raise ValueError(f"valid and test splits carry different model sets: {sets['valid']} vs {sets['test']}")
     return cur.select("delivery_id", "split", *[f"pred_{m}" for m in MODEL_ORDER])
+
+
+def promised_times(predicted: DataFrame, share: float = 0.9) -> DataFrame:
+    """A duration to promise for every ``test`` row, which about ``share`` of orders should keep.
+
+    ``predicted`` has ``delivery_id``, ``split``, ``hour``, the duration ``y`` and its prediction ``pred_stack``. The
+    promise adds an allowance to the prediction: the ``share`` quantile of what the hour's ``valid`` rows took
+    beyond theirs, or that of all ``valid`` rows in an hour without any. Test durations have no part in it.
+    """
+    valid, beyond = predicted.where("split = 'valid'"), F.col("y") - F.col("pred_stack")
+    overall = exact_quantile(valid, beyond, [share])[0]
+    by_hour = group_quantiles(valid, ["hour"], beyond, [share]).select("hour", F.col("quantiles")[0].alias("allowance"))
+    promised = F.col("pred_stack") + F.coalesce("allowance", F.lit(overall).cast("double"))
+    return (predicted.where("split = 'test'").join(by_hour, "hour", "left").withColumn("promised_seconds", promised)
+            .select("delivery_id", "promised_seconds", F.col("y").alias("actual_seconds"), (F.col("y") <= F.col("promised_seconds")).cast("int").alias("kept")))
+
+
+def promise_delivery_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery times that about nine in ten orders should meet, checked on the test deliveries."""
+    return promised_times(_with_stack(fit_ridge_stack(spark, tables_dir)).withColumn("hour", local_hour()))

@@ -100,5 +100,7 @@ JOBS: dict[str, Job] = {
     "batch_drift_report": monitoring.batch_drift_report_job,
     "store_record_at_order_time": monitoring.store_record_at_order_time_job,
     "store_support_report": monitoring.store_support_report_job,
+    "courier_shortage_episodes": monitoring.courier_shortage_episodes_job,
+    "promise_delivery_times": blending.promise_delivery_times_job,
     "lagged_telemetry_shifted": timeseries.lagged_telemetry_shifted_job,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -10,7 +11,9 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The statement ``name``; ``{other}`` in it stands for the statement ``other``."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda found: load(found[1]), text)
 
 
 def all_statements() -> dict[str, str]:

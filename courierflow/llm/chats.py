@@ -7,12 +7,17 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
+def without_markers(text: Column) -> Column:
+    """Parts the brackets of markers that a text itself holds (``< |im_end| >``), so that it can't end its turn or begin another."""
+    return F.regexp_replace(text, r"<(\|im_(?:start|end)\|)>", "< $1 >")
+
+
 def numbered_turns(turns: DataFrame) -> DataFrame:
     """Turns with their ``place`` in the conversation and ``beginning``, a hash of all turns so far.
 
@@ -32,9 +37,9 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``text`` of each conversation that isn't the beginning of a longer one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Of equal conversations the one with the
-    smallest ``conv_id`` stays. Repeated rows count once. Turns without a number come last; turns
+    smallest ``conv_id`` stays. Repeated rows count once, also two equal turns that both lack a number. Turns without a number come last; turns
     with the same number are ordered by role and text. A null role is rendered as ``unknown``, a
-    null text as an empty one. Turns with a null ``conv_id`` make up one conversation.
+    null text as an empty one. Turn markers inside a role or text are parted by spaces. Turns with a null ``conv_id`` make up one conversation.
     """
     numbered = numbered_turns(turns)
     last = F.struct("place", "beginning")
@@ -42,7 +47,8 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
     distinct = whole.groupBy("place", "beginning").agg(F.min("conv_id").alias("conv_id"))
     begun = numbered.withColumn("more", F.lead("place").over(Window.partitionBy("conv_id").orderBy("place"))).where("more is not null")
     longest = distinct.join(begun.select(last.alias("key")).distinct(), last == F.col("key"), "left_anti")
-    line = F.concat(F.lit(OPEN), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(CLOSE + "\n"))
+    line = F.concat(F.lit(OPEN), without_markers(F.coalesce("role", F.lit("unknown"))), F.lit("\n"),
+                    without_markers(F.coalesce("text", F.lit(""))), F.lit(CLOSE + "\n"))
     return (numbered.join(longest.select(F.col("conv_id").alias("kept_id")), F.col("conv_id").eqNullSafe(F.col("kept_id")), "left_semi")
             .groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
             .select("conv_id", "n_turns", F.array_join("lines.line", "").alias("text")))

@@ -102,5 +102,6 @@ JOBS: dict[str, Job] = {
     "store_support_report": monitoring.store_support_report_job,
     "courier_shortage_episodes": monitoring.courier_shortage_episodes_job,
     "promise_delivery_times": blending.promise_delivery_times_job,
+    "segment_stores": monitoring.segment_stores_job,
     "lagged_telemetry_shifted": timeseries.lagged_telemetry_shifted_job,
 }

@@ -137,14 +137,16 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """A headed CSV read with a declared schema: no inference pass, columns typed as declared.
 
     Fields that do not fit their declared type become NULL (PERMISSIVE mode); pass the export's
     all-text schema and ``sources.ingest.parse_export`` to validate and quarantine instead.
+    Quoted fields may hold line breaks, for which a file must be read as a whole, by one task. Say
+    ``line_breaks=False`` if they hold none: then several tasks share a large file.
     """
     return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("multiLine", True).option("enforceSchema", False).csv(path))
+            .option("multiLine", line_breaks).option("enforceSchema", False).csv(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

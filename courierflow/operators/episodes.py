@@ -54,7 +54,7 @@ def with_order_delays(episodes: DataFrame, orders: DataFrame, seconds_column: st
     ``extra_seconds`` is how much longer these orders took on average than the market's orders outside
     all episodes; null if either kind is missing. ``orders`` has ``market_id``, ``created_at`` and ``seconds_column``.
     """
-    episodes = cut_lineage(episodes)
+    episodes, orders = cut_lineage(episodes), cut_lineage(orders.select("market_id", "created_at", seconds_column))
     seconds = chunk_seconds or chunk_seconds_for(orders, "created_at", "market_id")
     episode = F.struct("started_at", "ended_at", "first_snapshot_id")
     placed = orders.select("market_id", F.col("created_at").alias("at"), F.col(seconds_column).alias("seconds"))

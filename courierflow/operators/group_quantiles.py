@@ -11,26 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierflow.operators.lineage import cut_lineage, passing_table
+from courierflow.operators.lineage import cut_lineage
 
 
 def group_quantiles(df: DataFrame, groups: list[str], value: str | Column, probs: list[float], buckets: int = 4096) -> DataFrame:
     """``groups``, ``n`` and ``quantiles``, linearly interpolated like ``percentile``, one for each of ``probs``.
 
-    Rows with a null group, or a null or NaN value, are left out.
+    Rows with a null group, or a null or NaN value, are left out. Every pass reads ``df``, so one that takes
+    long to compute should be written first. Whole numbers need two or three passes.
     """
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
     usable = x.isNotNull() & ~F.isnan(x)
     for group in groups:
         usable &= F.col(group).isNotNull()
-    with passing_table(df.where(usable).select(*groups, x.alias("_x"))) as values:
-        sizes = cut_lineage(values.groupBy(*groups).agg(F.count("*").alias("n"), F.min("_x").alias("_low"), F.max("_x").alias("_high")))
-        places = [F.lit(p) * (F.col("n") - 1) for p in probs]
-        ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(at), F.ceil(at)) for at in places))))
-        # _left: how many values of the range come before the wanted one
-        sought = sizes.select(*groups, F.explode(ranks).alias("_rank"), "_low", "_high").withColumn("_left", F.col("_rank"))
-        while not sought.where("_low < _high").isEmpty():
-            sought = cut_lineage(narrowed(values, sought, groups, buckets))
+    values = df.where(usable).select(*groups, x.alias("_x"))
+    sizes = cut_lineage(values.groupBy(*groups).agg(F.count("*").alias("n"), F.min("_x").alias("_low"), F.max("_x").alias("_high")))
+    places = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(at), F.ceil(at)) for at in places))))
+    # _left: how many values of the range come before the wanted one
+    sought = sizes.select(*groups, F.explode(ranks).alias("_rank"), "_low", "_high").withColumn("_left", F.col("_rank"))
+    while not sought.where("_low < _high").isEmpty():
+        sought = cut_lineage(narrowed(values, sought, groups, buckets))
     answers = sought.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_at"))
 
     def between(at: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.operators.group_quantiles import group_quantiles
+from courierflow.operators.lineage import cut_lineage, passing_table
 from courierflow.operators.quantiles import exact_quantiles
 
 
@@ -115,19 +116,20 @@ def kernel_density(df: DataFrame, column: str | Column, points: int = 200, pad:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, interpolated quartiles, IQR, whiskers at the furthest values within 1.5 IQR, outliers."""
-    data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    q = group_quantiles(data, [group], value, [0.25, 0.5, 0.75])
-    q = q.select(group, "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "median", "p75"))))
-    q = q.withColumn("iqr", F.col("p75") - F.col("p25"))
-    v = F.col(value).cast("double")
-    # A value lies outside the whiskers exactly when it lies outside the fences, so one pass finds both.
-    above, below = v >= F.col("p25") - 1.5 * F.col("iqr"), v <= F.col("p75") + 1.5 * F.col("iqr")
-    spread = (data.join(q.select(group, "p25", "p75", "iqr"), on=group)
-              .groupBy(group).agg(F.min(F.when(above, v)).alias("whisker_low"), F.max(F.when(below, v)).alias("whisker_high"),
-                                  F.count_if(~above | ~below).alias("n_outliers")))
-    return q.join(spread, on=group).select(
-        group, "n", "p25", "median", "p75", "iqr", "whisker_low", "whisker_high",
-        F.col("n_outliers").cast("long").alias("n_outliers"))
+    usable = df.select(group, F.col(value).cast("double").alias(value)).dropna()
+    with passing_table(usable) as data:
+        q = group_quantiles(data, [group], value, [0.25, 0.5, 0.75])
+        q = q.select(group, "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "median", "p75"))))
+        q = q.withColumn("iqr", F.col("p75") - F.col("p25"))
+        v = F.col(value)
+        # A value lies outside the whiskers exactly when it lies outside the fences, so one pass finds both.
+        above, below = v >= F.col("p25") - 1.5 * F.col("iqr"), v <= F.col("p75") + 1.5 * F.col("iqr")
+        spread = (data.join(q.select(group, "p25", "p75", "iqr"), on=group)
+                  .groupBy(group).agg(F.min(F.when(above, v)).alias("whisker_low"), F.max(F.when(below, v)).alias("whisker_high"),
+                                      F.count_if(~above | ~below).alias("n_outliers")))
+        return cut_lineage(q.join(spread, on=group).select(
+            group, "n", "p25", "median", "p75", "iqr", "whisker_low", "whisker_high",
+            F.col("n_outliers").cast("long").alias("n_outliers")))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

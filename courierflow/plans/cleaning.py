@@ -60,7 +60,8 @@ def clean_frame(raw: DataFrame, multiplier: float = 3.0, report: CleanReport | N
 
     Drop rows without both times; impute categories, estimates (store, market, global medians)
     and clipped telemetry; add the duration target, drop negatives, then drop target outliers
-    by the interquartile rule with ``multiplier``. Repeated rows count once.
+    by the interquartile rule with ``multiplier``. Repeated rows count once. ``report`` gets all but the
+    counts that need the result itself, which isn't written here.
     """
     base = raw.dropDuplicates(["delivery_id"])
     timed = drop_missing(base)
@@ -70,17 +71,12 @@ def clean_frame(raw: DataFrame, multiplier: float = 3.0, report: CleanReport | N
     tele = cut_lineage(hierarchical_median_impute(flagged, ESTIMATES + COUNTERS, ["store_id", "market_id"]))
     with_target = duration_target(tele, out=target)
     kept, bounds = iqr_filter(with_target, target, multiplier)
-    kept = cut_lineage(kept)
     if report is not None:
         report.rows_in = base.count()
-        n_timed = tele.count()
-        n_target = with_target.count()
-        report.rows_out = kept.count()
+        n_timed, n_target = tele.agg(F.count("*"), F.count_if(F.col("actual_delivery_time") >= F.col("created_at"))).first()
         report.dropped_missing_times = report.rows_in - n_timed
         report.dropped_negative_target = n_timed - n_target
-        report.dropped_target_outliers = n_target - report.rows_out
         report.target_lower, report.target_upper = bounds.lower, bounds.upper
-        log.info("clean_deliveries %s", report)
     return kept.select(*DELIVERY_COLUMNS, flag, target)
 
 
@@ -171,10 +167,14 @@ def clean_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from courierflow.sources.tables import read_deliveries
     report = CleanReport()
     cleaned = clean_frame(read_deliveries(spark, tables_dir), report=report)
-    write_report(spark, "clean_deliveries", {k: v for k, v in vars(report).items() if k != "extra"})
     path = new_run_dir(spark, "clean_deliveries")
     write_parquet(cleaned, path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    report.rows_out = written.count()
+    report.dropped_target_outliers = report.rows_in - report.dropped_missing_times - report.dropped_negative_target - report.rows_out
+    log.info("clean_deliveries %s", report)
+    write_report(spark, "clean_deliveries", {k: v for k, v in vars(report).items() if k != "extra"})
+    return written
 
 
 def duration_by_market_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:

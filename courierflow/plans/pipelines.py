@@ -54,7 +54,7 @@ def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = T
     ``shift_lags`` chooses true time lags for the lag, burst and velocity features; by default
     the lags are the telemetry of the same market and time (the lag acts only as a tolerance).
     ``drop_outliers`` removes extreme durations and item counts; models keep them, to score every delivery.
-    ``steps`` takes up the tables that ``Preparation.fit`` needs.
+    ``steps`` takes up the tables that ``Preparation.fit`` needs. The result isn't written yet: cut its lineage to read it twice.
     """
     steps = {} if steps is None else steps
     df = distinct_deliveries(raw)
@@ -91,7 +91,7 @@ def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = T
     df = velocity_columns(df, lag_prefix="_lag")
     df = quantile_bins(df, {"time_estimated_store_to_consumer_driving_duration": "bucket_distance",
                             "total_onshift_dashers": "bucket_dashers"}, 4)
-    return cut_lineage(df)
+    return df
 
 
 def order_time_features(raw: DataFrame) -> DataFrame:
@@ -119,14 +119,13 @@ def feature_matrices(processed: DataFrame, smoothing: float = 10.0, folds: int =
     Training rows get out-of-fold (unsmoothed) encodings, later rows the smoothed training fit.
     Returns one table with a ``split`` column.
     """
-    df = split_by_time(processed)
+    df = split_by_time(cut_lineage(processed))
     train = encoder_rows(df).withColumn("_fold", fold_of("delivery_id", folds, seed))
     enc = target_encode_fit(train, ENCODED_FEATURES, "_duration", smoothing)
     train_enc = target_encode_oof(train, ENCODED_FEATURES, "_duration", "_fold").drop("_fold", "_duration")
     later = enc.transform(df.where(F.col("split") != "train"))
     out = train_enc.unionByName(later)
-    out = interaction_features(out)
-    return cut_lineage(out)
+    return interaction_features(out)
 
 
 def split_by_time(df: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def encoder_rows(df: DataFrame) -> DataFrame:
 def fit_preparation(raw: DataFrame, smoothing: float = 10.0) -> Preparation:
     """Modes, medians, bin edges and encodings that ``preprocess`` and ``feature_matrices`` find in the order history."""
     steps: dict[str, DataFrame] = {}
-    processed = preprocess(raw, steps=steps)
+    processed = cut_lineage(preprocess(raw, steps=steps))
     encoding = target_encode_fit(encoder_rows(split_by_time(processed)), ENCODED_FEATURES, "_duration", smoothing)
     return Preparation.fit(steps, encoding, list(ESTIMATE_RENAMES.values()) + COUNTERS, {
         "order_subtotal_bucket": ("orders", "order_subtotal"), "order_distinct_items_bucket": ("orders", "order_num_distinct_items"),

@@ -97,6 +97,7 @@ JOBS: dict[str, Job] = {
     "score_new_deliveries": modeling.score_new_deliveries_job,
     "predict_incoming_orders": modeling.predict_incoming_orders_job,
     "walk_forward_backtest": modeling.walk_forward_backtest_job,
+    "explain_predictions": modeling.explain_predictions_job,
     "batch_drift_report": monitoring.batch_drift_report_job,
     "store_record_at_order_time": monitoring.store_record_at_order_time_job,
     "store_support_report": monitoring.store_support_report_job,

@@ -36,6 +36,7 @@ from courierflow.operators.impute import (
 )
 from courierflow.operators.lineage import cut_lineage
 from courierflow.operators.preparation import Preparation
+from courierflow.operators.store_history import store_history
 from courierflow.operators.temporal import calendar_features, cyclical_encoding
 from courierflow.operators.windows import rolling_load_features
 from courierflow.plans.timeseries import burst_columns, lag_columns, velocity_columns
@@ -95,7 +96,7 @@ def preprocess(raw: DataFrame, shift_lags: bool = False, drop_outliers: bool = T
 
 
 def order_time_features(raw: DataFrame) -> DataFrame:
-    """What is known of every delivery when it is ordered: its own row, and earlier orders of its market.
+    """What is known of every delivery when it is ordered: its own row, earlier orders of its market and earlier days of its store.
 
     Nothing is learned from the whole table, so later orders change no feature of an earlier one, and no feature
     comes from a delivery time. Missing values stay missing. Only deliveries with a duration are returned, but all
@@ -107,7 +108,10 @@ def order_time_features(raw: DataFrame) -> DataFrame:
     df = df.withColumns({c: clip_lower(c).cast("int") for c in ["subtotal", "min_item_price", "max_item_price"]})
     df = fixed_bins(item_metrics(df.withColumnsRenamed(ORDER_RENAMES)), "order_total_items", "order_total_items_bucket")
     df = df.withColumns({"market_code": F.col("market_id").try_cast("int"), "protocol_code": F.col("order_protocol").try_cast("int")})
-    df = rolling_load_features(cut_lineage(load_ratios(df)))
+    df = store_history(cut_lineage(load_ratios(df)), "order_subtotal", {
+        "time_estimated_order_place_duration": "store_avg_order_place_duration",
+        "time_estimated_store_to_consumer_driving_duration": "store_avg_drive_duration"})
+    df = rolling_load_features(cut_lineage(df))
     df = lag_columns(df, shift=True)
     df = velocity_columns(burst_columns(df, lag_prefix="_lag"), lag_prefix="_lag")
     return duration_target(drop_missing(df), out=TARGET)

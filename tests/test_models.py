@@ -1,11 +1,13 @@
 """Boosted-model jobs: every fitting row scored once, finite scores, reloads agree, better than the median."""
 
 import math
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from courierflow.operators.boosting import GbtSettings, best_rounds, fit_early_stopped, side_by_side
+from courierflow.operators.explain import explained
 from courierflow.plans import modeling
 from courierflow.plans.pipelines import TARGET, cached_features, fit_preparation, order_time_features, prepare_incoming
 from courierflow.sources.ingest import parse_export
@@ -84,6 +86,48 @@ def test_training_stops_by_patience_and_keeps_the_best_rounds(made_up):
     assert as_rows(stopped) == pytest.approx(as_rows(exact))
 
 
+def test_contributions_are_mean_changes_over_all_orders(spark, made_up, tmp_path):
+    features = ["a", "b", "c", "unused"]
+    rows = made_up.withColumn("unused", F.lit(1.0))
+    model = fit_early_stopped(rows, rows, features, "y", GbtSettings(leaves=8, max_rounds=3, step_size=0.5))
+    model.model.save(str(tmp_path / "model"))
+    some = rows.select("a", "b", "c", "unused").distinct().limit(12).withColumn("delivery_id", F.monotonically_increasing_id()).persist()
+
+    def value(node, row, known):
+        if node.numDescendants() == 0:
+            return node.prediction()
+        f, left, right = node.split().featureIndex(), node.leftChild(), node.rightChild()
+        if features[f] in known:
+            return value(left if row[features[f]] <= node.split().threshold() else right, row, known)
+        n, m = left.impurityStats().rawCount(), right.impurityStats().rawCount()
+        return (n * value(left, row, known) + m * value(right, row, known)) / (n + m)
+
+    def predicted(row, known):
+        return sum(w * value(t._java_obj.rootNode(), row, known) for t, w in zip(model.model.trees, model.model.treeWeights))
+
+    found = {(r.delivery_id, r.feature): r for r in explained(some, model, str(tmp_path / "model")).collect()}
+    assert len(found) == 12 * len(features)
+    for row in some.collect():
+        at = {frozenset(known[:k]): None for known in permutations(features) for k in range(5)}
+        at = {known: predicted(row, known) for known in at}
+        for f in features:
+            changes = [at[frozenset(order[:k + 1])] - at[frozenset(order[:k])] for order in permutations(features) for k in [order.index(f)]]
+            r = found[row.delivery_id, f]
+            assert r.contribution_seconds == pytest.approx(sum(changes) / len(changes), abs=1e-9)
+            assert (r.base_seconds, r.pred_seconds) == pytest.approx((at[frozenset()], at[frozenset(features)]))
+
+
+def test_explanations_add_up_to_the_predictions(spark, small_budget):
+    td = tables_dir("sf0.001")
+    each = modeling.explain_predictions_job(spark, td).groupBy("delivery_id").agg(
+        (F.sum("contribution_seconds") + F.first("base_seconds")).alias("total"), F.first("pred_seconds").alias("predicted"), F.count("*").alias("n"))
+    found = {r.delivery_id: r for r in each.collect()}
+    scores = {r.delivery_id: r.pred_seconds for r in modeling.gbt_holdout_job(spark, td).where("split = 'test'").collect()}
+    assert {k: r.predicted for k, r in found.items()} == pytest.approx(scores)
+    assert {k: r.total for k, r in found.items()} == pytest.approx(scores)
+    assert len({r.n for r in found.values()}) == 1
+
+
 def test_fits_side_by_side_equal_fits_one_by_one(spark, made_up):
     st = GbtSettings(leaves=4, max_rounds=4)
     fit = lambda k: lambda: fit_early_stopped(made_up.where(f"b <> {k}"), made_up.where(f"b = {k}"), ["a", "b", "c"], "y", st).curve

@@ -1,51 +1,103 @@
 """Removes passages that an earlier document, or an earlier place of the same one, already holds.
 
-Every passage of ``WINDOW`` words around a repeated anchor (see ``repeats``) is named by a 64-bit
-hash, and passages with equal hashes are taken as equal. The earliest of them stays. The words that
-the others cover are cut out, so a longer repeat goes as a whole, from its first passage to its last.
+Texts are parsed against an index of reference blocks, in the manner of a relative Lempel-Ziv parse.
+Anchors (see ``repeats``) cut every text into overlapping blocks at places that depend on its words
+alone, so copied text has the blocks of its original. The index knows the earliest place of every
+block. A document's blocks that it holds at an earlier place join to factors, as long as they go. Where
+a factor ends, or a copied passage is too short to fill a block, the document's block differs from those
+of the same anchor; such blocks are compared passage by passage.
+
+Blocks and passages are compared by 128-bit digests of their words. Anchors only choose where to
+look, so words with colliding hashes cost time but no text. Each task compares its own texts first and
+sends on one of each kind, which keeps very common passages from piling up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierflow.llm.grams import run_hashes, word_symbols
-from courierflow.llm.repeats import Anchors, Passages, blocks, compare, covered, crowded_spans, encoded, gathered, packed, with_spans
+from courierflow.llm.grams import word_symbols
+from courierflow.llm.repeats import Passages, anchors, covered, encoded, packed, with_spans
 from courierflow.llm.tables import map_columns
+from courierflow.operators.lineage import cut_lineage
 
 WINDOW = 20
-WORDS = Passages(word_symbols, WINDOW, gram=6)
+#: Shorter anchors are often shared by chance, longer ones stand closer together.
+WORDS = Passages(word_symbols, WINDOW, gram=10)
 
+STRETCHES = "doc_id long, start int, stop int, anchor long, digest binary"
 
-def passage_hashes(a: Anchors, picked: np.ndarray) -> pa.Array:
-    """For each anchor, a list with a hash of every passage around it."""
-    counts = a.last[picked] - a.first[picked] + 1
-    at = np.repeat(a.first[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    hashes = run_hashes(a.symbols, WINDOW).view(np.int64)[at] if len(at) else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(hashes))
 
+class Words:
+    """The words of some texts, end to end."""
 
-def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch["block"].flatten().to_numpy(), batch["block"].value_lengths().to_numpy()
+    def __init__(self, texts: Iterable[bytes]):
+        lists = [text.split() for text in texts]
+        self.limits = np.cumsum([0, *map(len, lists)])  # of texts
+        self.data = b" ".join(chain.from_iterable(lists)) + b" "
+        self.begins = np.append(0, np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" ")) + 1)
 
+    def digests(self, first: np.ndarray, stop: np.ndarray) -> list[bytes]:
+        return [blake2b(self.data[a:b], digest_size=16).digest() for a, b in zip(self.begins[first].tolist(), self.begins[stop].tolist())]
 
-def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the blocks' passages that occur earlier. Blocks come sorted by anchor."""
-    for table in gathered(batches, lambda batch: pc.invert(batch["crowded"]), whole="anchor"):
-        yield pa.RecordBatch.from_arrays(compare(table, listed, spare_first=True).spans(WINDOW), names=["doc_id", "start", "stop"])
+
+def compare(words: Words, ids: np.ndarray, first: np.ndarray, stop: np.ndarray, anchor: np.ndarray) -> list[pa.Array]:
+    """``STRETCHES`` of some texts: those that occur earlier among these, joined, and the earliest of each kind with its digest.
+
+    Stretches come in the order of the texts. The same start in the same ``doc_id`` is one place, however often it was delivered.
+    """
+    digests = words.digests(first, stop)
+    text = np.searchsorted(words.limits, first, "right") - 1
+    doc, start, stop = ids[text], first - words.limits[text], stop - words.limits[text]
+    halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+    order = np.lexsort((start, doc, halves[:, 1], halves[:, 0]))
+    new = np.append(True, (halves[order[1:]] != halves[order[:-1]]).any(axis=1))[:len(order)]
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    again = np.sort(order[(doc[order] != doc[earliest]) | (start[order] != start[earliest])])
+    begins = np.flatnonzero(np.append(True, (text[again[1:]] != text[again[:-1]]) | (start[again[1:]] > stop[again[:-1]]))[:len(again)])
+    ends = np.append(begins[1:], len(again))[:len(begins)] - 1
+    kept = order[new]
+    return [pa.array(np.append(doc[again[begins]], doc[kept])), pa.array(np.append(start[again[begins]], start[kept]).astype(np.int32)),
+            pa.array(np.append(stop[again[ends]], stop[kept]).astype(np.int32)), pa.array(np.append(np.zeros(len(begins), np.int64), anchor[kept])),
+            pa.array([None] * len(begins) + [digests[k] for k in kept.tolist()], pa.binary())]
+
+
+def judged(stretches: DataFrame) -> DataFrame:
+    """``again``, whether a stretch occurs earlier, instead of its ``digest``. One without digest is known to."""
+    alike = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("doc_id"))).orderBy("doc_id", "start")
+    return stretches.withColumn("again", F.col("digest").isNull() | (F.rank().over(alike) > 1)).drop("digest")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Word spans (``doc_id``, ``start``, ``stop``) covered by passages that occur earlier; they may overlap."""
-    dealt = blocks(docs, WORDS, "array<long>", passage_hashes)
-    return (dealt.sortWithinPartitions("anchor").mapInArrow(settle, "doc_id long, start int, stop int")
-            .union(crowded_spans(dealt, WORDS, listed, spare_first=True)))
+    """Word spans (``doc_id``, ``start``, ``stop``) of ``packed`` that passages which occur earlier cover; they may overlap."""
+    docs = docs.where("doc_id is not null")
+
+    def blocks(ids: list, texts: list) -> list:
+        texts = encoded(texts)
+        a = anchors(texts, WORDS)
+        return compare(Words(texts), np.array(ids, dtype=np.int64), a.first, a.last + WINDOW, a.value)
+
+    def passages(ids: list, texts: list, rest: pa.Array, starts: list, stops: list) -> list:
+        some = [k for k, s in enumerate(starts) if s]
+        words = Words(encoded([texts[k] for k in some]))
+        first = [low + np.flatnonzero(covered(high - low, starts[k], stops[k])) for k, low, high in zip(some, words.limits, words.limits[1:])]
+        first = np.concatenate([np.zeros(0, dtype=np.int64), *first])
+        return compare(words, np.array([ids[k] for k in some], dtype=np.int64), first, first + WINDOW, np.zeros(len(first), dtype=np.int64))
+
+    indexed = cut_lineage(judged(map_columns(docs.select("doc_id", "text"), STRETCHES, blocks)))
+    references = indexed.where("not again")
+    shared = references.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1")
+    # Where the passages of these blocks start, as spans.
+    unsure = references.join(shared, "anchor").select("doc_id", "start", (F.col("stop") - (WINDOW - 1)).alias("stop"))
+    inside = judged(map_columns(with_spans(docs, unsure), STRETCHES, passages, arrays=("rest",)))
+    return indexed.where("again").union(inside.where("again")).select("doc_id", "start", "stop")
 
 
 def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from courierflow.llm import repeats, simhash, substring_dedup, suffix_dedup
 from courierflow.llm.components import connected_components
+from courierflow.llm.grams import word_symbols
 from tests.llm.conftest import by_id
 from tests.llm.texts import corpus
 
 
-@pytest.mark.parametrize("crowded", [50_000, 3])
-def test_repeated_passages(documents, monkeypatch, crowded):
-    monkeypatch.setattr(repeats, "CROWDED", crowded)
+def colliding(texts):
+    """Hashes of which thousands of words share each."""
+    symbols, lengths = word_symbols(texts)
+    return symbols % np.uint64(3), lengths
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("hashes", [word_symbols, colliding])
+def test_repeated_passages(documents, monkeypatch, hashes, partitions):
+    monkeypatch.setattr(substring_dedup, "WORDS", repeats.Passages(lambda texts: hashes(texts), 20, gram=10))
     texts, seen = corpus(), set()
-    found = by_id(substring_dedup.without_repeats(documents(texts)))
+    found = by_id(substring_dedup.without_repeats(documents(texts).repartition(partitions)))
     for k, text in enumerate(texts):
         words = (text or "").encode().split()
         gone = np.zeros(len(words), dtype=bool)

@@ -2,12 +2,14 @@
 
 import math
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from courierflow.operators.boosting import GbtSettings, best_rounds, fit_early_stopped, side_by_side
 from courierflow.operators.explain import explained
+from courierflow.operators.lineage import cut_lineage, passing_cuts
 from courierflow.plans import modeling
 from courierflow.plans.pipelines import TARGET, cached_features, fit_preparation, order_time_features, prepare_incoming
 from courierflow.sources.ingest import parse_export
@@ -173,3 +175,15 @@ def test_backtest_knows_no_later_delivery(spark, small_budget, tmp_path):
     of_week = lambda rows: {r.delivery_id: (r.n_known, r.pred_seconds) for r in rows if r.week_start == week}
     assert of_week(first).keys() <= of_week(second).keys()
     assert all(of_week(second)[k] == pytest.approx(v) for k, v in of_week(first).items())
+
+
+def test_features_and_fits_leave_no_copies(spark, made_up, monkeypatch):
+    tables = Path(spark.conf.get("spark.checkpoint.dir")) / "courierflow-tables"
+    before = set(tables.glob("*"))
+    processed = modeling.preprocess_deliveries_job(spark, tables_dir("sf0.001"))
+    assert processed.count() > 0 and set(tables.glob("*")) == before
+    with passing_cuts(spark):
+        assert cut_lineage(spark.range(3)).count() == 3
+    assert set(tables.glob("*")) == before
+    monkeypatch.setattr(type(processed), "persist", None)  # a fit caches no rows but those that MLlib has put into bins
+    fit_early_stopped(made_up, made_up, ["a", "b", "c"], "y", GbtSettings(leaves=4, max_rounds=2))

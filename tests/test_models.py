@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from courierflow.operators.boosting import GbtSettings, best_rounds, fit_early_stopped, side_by_side
+from courierflow.operators.boosting import FEATURES, GbtSettings, assemble, best_rounds, fit_early_stopped, side_by_side
 from courierflow.operators.explain import explained
 from courierflow.operators.lineage import cut_lineage, passing_cuts
 from courierflow.plans import modeling
@@ -88,6 +88,17 @@ def test_training_stops_by_patience_and_keeps_the_best_rounds(made_up):
     assert as_rows(stopped) == pytest.approx(as_rows(exact))
 
 
+def test_assembled_rows_train_and_score_like_their_columns(made_up):
+    st, features = GbtSettings(leaves=4, max_rounds=4), ["a", "b", "c"]
+    rows = assemble(made_up, features).select("y", FEATURES)
+    model = fit_early_stopped(rows, rows, features, "y", st)
+    assert model.curve == pytest.approx(fit_early_stopped(made_up, made_up, features, "y", st).curve)
+    scored = model.predict(rows)
+    assert scored.columns == ["y", FEATURES, "prediction"]
+    predictions = lambda df: sorted(r.prediction for r in df.collect())
+    assert predictions(scored) == pytest.approx(predictions(model.predict(made_up)))
+
+
 def test_contributions_are_mean_changes_over_all_orders(spark, made_up, tmp_path):
     features = ["a", "b", "c", "unused"]
     rows = made_up.withColumn("unused", F.lit(1.0))

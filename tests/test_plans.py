@@ -6,8 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from courierflow.operators.features import downcast_columns
+from courierflow.operators.features import above_group_median, downcast_columns
 from courierflow.plans.catalog import JOBS
+from courierflow.sources.tables import read_deliveries
 from tests.helpers import tables_dir
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
@@ -40,6 +41,11 @@ def test_scan_is_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(created_at), IsNotNull(actual_delivery_time)" in plan
 
 
+def test_small_statistics_come_to_the_rows(spark):
+    plan = _plan(above_group_median(read_deliveries(spark, tables_dir("sf0.001")), "subtotal", "store_id"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_downcast_columns(spark):
     df = spark.createDataFrame([(1, 2.5, 3.0)], "a long, b double, c double")
     out = downcast_columns(df, ["a"], ["b"])

@@ -109,3 +109,11 @@ def test_chunks_follow_the_busiest_market(spark):
         spark.range(10000).selectExpr("string(id % 100) m", "timestamp_seconds(id div 100 * 60) t"))
     seconds = chunk_seconds_for(rows, "t", "m", rows_per_chunk=500)
     assert rows.groupBy("m", chunk_of("t", seconds)).count().selectExpr("max(count)").first()[0] <= 501
+
+
+def test_rolling_features_find_the_last_order_of_the_same_time(spark):
+    rows = _market(spark, [2, 3, 4, 7, 8, 9], [0, 0, 1, 3, 3, 3]).withColumn("market_id", F.when(F.col("delivery_id") % 5 > 0, F.col("market_id")))
+    columns = ["total_outstanding_orders", "load_busy_ratio"]
+    pick = lambda df: {r[0]: r[1:] for r in df.select("delivery_id", *(f"{c}_same_ts" for c in columns)).collect()}
+    found = pick(rolling_load_features(rows, chunk_seconds=60, same_time=columns))
+    assert found and found == pick(same_time_last(rows, "market_id", "created_at", "delivery_id", columns))

@@ -32,7 +32,7 @@ def stage_table(deliveries: DataFrame, path: str) -> None:
         out = out.withColumn(f"{f}_version", F.lit(None).cast("struct<updated_at:timestamp_ntz,update_id:bigint>"))
     out = out.withColumn("n_updates", F.lit(0).cast("long"))
     # Rows of a date come together, so that it isn't a file per input task; a large date is split.
-    out.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    out.hint("rebalance", PARTITION).write.option("compression", "zstd").mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def corrected(deliveries: DataFrame, updates: DataFrame, fields: list[str]) -> DataFrame:
@@ -76,7 +76,7 @@ def merge_updates(spark: SparkSession, table_path: str, log_path: str, orphan_pa
     merged = merged.withColumn("n_updates", F.coalesce(F.col("_n"), F.col("n_updates")).cast("long"))
     # Written elsewhere first: the partitions being replaced are those being read.
     rewritten = cut_lineage(merged.select(*stored.columns))
-    (rewritten.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rewritten.hint("rebalance", PARTITION).write.option("compression", "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(table_path))
     return result
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from courierflow.operators import lineage
 from courierflow.plans import modeling
+from courierflow.plans.pipelines import cached_order_time_features
 from courierflow.sources.tables import DELIVERIES_SCHEMA
 from tests.helpers import duck, tables_dir
 
@@ -36,7 +37,7 @@ def test_processed_and_feature_tables(spark):
     assert features["interaction__order_subtotal__x__store_id_encoded"].to_dict() == pytest.approx(product.to_dict())
 
 
-@pytest.mark.parametrize("build", [modeling.build_feature_matrices_job])
+@pytest.mark.parametrize("build", [modeling.build_feature_matrices_job, cached_order_time_features])
 def test_market_features_are_written_with_the_result_only(spark, monkeypatch, tmp_path, build):
     def value(name, kind):
         if kind == TimestampNTZType():

@@ -4,11 +4,14 @@ import math
 from itertools import permutations
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courierflow.operators.boosting import FEATURES, GbtSettings, assemble, best_rounds, fit_early_stopped, side_by_side
+from courierflow.operators import histogram_trees
+from courierflow.operators.boosting import FEATURES, GbtSettings, assemble, best_rounds, fit_early_stopped, fit_together, side_by_side
 from courierflow.operators.explain import explained
+from courierflow.operators.histogram_trees import JUDGED, LEARNT
 from courierflow.operators.lineage import cut_lineage, passing_cuts
 from courierflow.plans import modeling
 from courierflow.plans.pipelines import TARGET, cached_features, fit_preparation, order_time_features, prepare_incoming
@@ -99,6 +102,34 @@ def test_assembled_rows_train_and_score_like_their_columns(made_up):
     assert predictions(scored) == pytest.approx(predictions(model.predict(made_up)))
 
 
+def test_fits_depend_on_their_rows_only(made_up):
+    st, features = GbtSettings(leaves=4, max_rounds=6, step_size=0.5), ["a", "b", "c"]
+    judged = [F.hash("y", "a", "b") % 3 == k for k in (0, 1)]
+    together = fit_together(made_up, [F.when(j, JUDGED).otherwise(LEARNT) for j in judged], features, "y", st)
+    dealt = made_up.repartition(5, "y").persist()
+    for model, j in zip(together, judged, strict=True):
+        alone = fit_early_stopped(dealt.where(~j), dealt.where(j), features, "y", st)
+        assert model.curve == pytest.approx(alone.curve) and len(model.curve) == 6
+        error = model.predict(dealt.where(j)).agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))).first()[0]
+        assert error == pytest.approx(min(model.curve))
+
+
+def test_many_tasks_grow_the_trees_of_one(made_up, monkeypatch):
+    fit = lambda: fit_early_stopped(made_up, made_up, ["a", "b", "c"], "y", GbtSettings(leaves=4, max_rounds=6))
+    alone = fit()
+    monkeypatch.setattr(histogram_trees, "SMALL", 0)
+    assert fit().curve == pytest.approx(alone.curve)
+
+
+def test_a_tree_takes_the_split_with_the_smallest_error(made_up):
+    st, features = GbtSettings(leaves=2, max_rounds=1, subsampling=1.0), ["a", "b", "c"]
+    rows = np.array([list(r) for r in made_up.select("a", "b", "c", "y").collect()])
+    x, y = rows[:, :3], rows[:, 3]
+    splits = [x[:, f] <= cut for f in range(3) for cut in np.unique(x[:, f])[:-1]]
+    best = min(sum(np.sum((y[side] - y[side].mean()) ** 2) for side in (left, ~left)) for left in splits)
+    assert fit_early_stopped(made_up, made_up, features, "y", st).curve == pytest.approx([best / len(y)])
+
+
 def test_contributions_are_mean_changes_over_all_orders(spark, made_up, tmp_path):
     features = ["a", "b", "c", "unused"]
     rows = made_up.withColumn("unused", F.lit(1.0))
@@ -196,5 +227,5 @@ def test_features_and_fits_leave_no_copies(spark, made_up, monkeypatch):
     with passing_cuts(spark):
         assert cut_lineage(spark.range(3)).count() == 3
     assert set(tables.glob("*")) == before
-    monkeypatch.setattr(type(processed), "persist", None)  # a fit caches no rows but those that MLlib has put into bins
+    monkeypatch.setattr(type(processed), "persist", None)  # a fit caches no rows
     fit_early_stopped(made_up, made_up, ["a", "b", "c"], "y", GbtSettings(leaves=4, max_rounds=2))
